@@ -11,3 +11,18 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python functions that run in tasks (Arrow-batched scoring and training) are
+    # serialised with their code, so executors need no installed copy of kiln.
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    import sys
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

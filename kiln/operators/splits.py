@@ -117,8 +117,7 @@ def assign_batches(
     Each epoch orders rows by a hash of (seed, epoch, key); consecutive runs of
     ``batch_size`` rows form batches, and the short last batch is kept.
     """
-    ep = F.explode(F.array(*[F.lit(int(e)) for e in epochs]))
-    rows = df.withColumn("epoch", ep.cast("int"))
+    rows = df.withColumn("epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
     u = uniform(F.concat(F.lit(f"{seed}/batches/"), F.col("epoch").cast("string")), key)
     ranked = hash_rank(rows, u, key, partition_by=["epoch"], col="_rank")
     return ranked.withColumn("batch", (F.col("_rank") / batch_size).cast("int")).withColumn(

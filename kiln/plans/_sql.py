@@ -70,7 +70,7 @@ image_rows AS (
 checked_images AS (
   SELECT *, CASE
       WHEN len(pixels) <> height * width THEN 'pixel_count'
-      WHEN len(list_filter(pixels, p -> p IS NULL OR p < 0 OR p > 255)) > 0 THEN 'pixel_range'
+      WHEN len(list_filter(pixels, lambda p: p IS NULL OR p < 0 OR p > 255)) > 0 THEN 'pixel_range'
       WHEN label IS NULL OR label < 0 OR label > 9 THEN 'label'
     END AS reason
   FROM image_rows

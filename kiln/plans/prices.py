@@ -285,3 +285,45 @@ LAST_VALUE_BASELINE_RMSE_SQL = (
                       + t.train_min - w.close, 2))) AS rmse
 FROM wins w JOIN stats t USING (ticker) WHERE w.split <> 'train' GROUP BY 1, 2"""
 )
+
+
+# ---------------------------------------------------------------- fixed-weight forecasts
+
+FORECAST_MODEL = 3
+
+
+def fixed_lstm_forecasts(spark: SparkSession, base: str, model_id: int = FORECAST_MODEL) -> DataFrame:
+    """Validation and test windows scored with a stored LSTM, in scaled and price units."""
+    from kiln.operators.neural.scoring import lstm_output, lstm_spec_from_params
+    from kiln.sources.tables import read_model_params
+    from kiln.sources.weights import to_arrays
+
+    params = to_arrays(read_model_params(spark, base), model_id)
+    spec = lstm_spec_from_params(params)
+    scaled, stats = scaled_series(spark, base)
+    # The recurrent pass is the costly step and the windows table is small, so
+    # spread it over every core instead of the few partitions its size implies.
+    w = windows(scaled).filter(F.col("split") != "train").repartition(
+        spark.sparkContext.defaultParallelism, "ticker", "target_date"
+    )
+    out = w.withColumn("output", lstm_output(spark, params, spec, "window"))
+    return minmax_inverse(out, stats, KEYS, "output", "predicted").withColumnRenamed("close", "actual")
+
+
+def lstm_fixed_weight_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """One-step forecasts of the stored LSTM next to the actual close; written per ticker and date."""
+    out = new_output_dir(spark, "lstm_fixed_weight_forecast") + "/forecasts"
+    fixed_lstm_forecasts(spark, base).select(
+        "ticker", "split", "target_date", "actual", "predicted"
+    ).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def lstm_fixed_weight_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """Per ticker and split: windows, scaled MSE and price RMSE of the stored LSTM."""
+    f = fixed_lstm_forecasts(spark, base)
+    return f.groupBy("ticker", "split").agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        F.avg(F.pow(F.col("output") - F.col("target"), 2)).alias("mse_scaled"),
+        F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).alias("rmse"),
+    )
