@@ -195,3 +195,18 @@ def test_history_weighting(spark):
 def test_normalize_nulls_only_touches_strings(spark):
     df = spark.createDataFrame([("NA", 1)], "s string, i int")
     assert normalize_nulls(df).collect()[0] == (None, 1)
+
+
+def test_csv_and_report_round_trip(spark, tmp_path):
+    from kiln.sources.files import accuracy_report_lines, read_csv, write_report, write_results
+
+    df = spark.createDataFrame([("decision_tree", 0.8125), ("logistic_regression", 0.75)], "model string, accuracy double")
+    base = spark.conf.get("spark.checkpoint.dir")
+    write_results(df, base + "/results-csv", "csv")
+    back = read_csv(spark, base + "/results-csv", schema=df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    inferred = read_csv(spark, base + "/results-csv")
+    assert dict(inferred.dtypes)["accuracy"] == "double"
+    write_report(accuracy_report_lines(df, order="model"), base + "/report")
+    lines = [r.value for r in spark.read.text(base + "/report").collect()]
+    assert lines == ["1. decision_tree: 81.2500%", "2. logistic_regression: 75.0000%"]
