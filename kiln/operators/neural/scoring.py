@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from kiln.operators.neural import lstm, mlp
 
+CHUNK = 256
+
 
 def _stack(series: pd.Series, width: int | None = None) -> np.ndarray:
     if len(series) == 0:
@@ -41,7 +43,10 @@ def lstm_output(spark: SparkSession, params: dict, spec: lstm.LSTMSpec, window:
     def output(col: pd.Series) -> pd.Series:
         if len(col) == 0:
             return pd.Series([], dtype="float64")
-        return pd.Series(lstm.predict(bc.value, _stack(col), spec))
+        x = _stack(col)
+        # Chunks of a few hundred windows keep each step's arrays in cache.
+        parts = [lstm.predict(bc.value, x[i:i + CHUNK], spec) for i in range(0, len(x), CHUNK)]
+        return pd.Series(np.concatenate(parts))
 
     return output(F.col(window) if isinstance(window, str) else window)
 
