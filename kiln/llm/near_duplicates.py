@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from kiln.llm.components import connected_components
 from kiln.llm.staging import corpus_table, staged
@@ -68,7 +69,7 @@ def prefix_depth(similarity: float, recall: float, trees: int, max_depth: int) -
     return 1
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     found = np.empty(len(left))
     table = pa.record_batch([left, right], ["left", "right"])
