@@ -102,9 +102,21 @@ def unpack_bits(replies: list | None, sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint8), *parts])
 
 
+def narrowed(keys: np.ndarray) -> bytes:
+    """Keys without their highest byte, which all keys of a bucket share."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def widened(keys: bytes) -> np.ndarray:
+    """The keys that :func:`narrowed` packed, with a zero for the byte left out."""
+    wide = np.zeros((len(keys) // 7, 8), np.uint8)
+    wide[:, :7] = np.frombuffer(keys, np.uint8).reshape(-1, 7)
+    return wide.view("<u8").ravel()
+
+
 def answer(table: pa.Table, earlier: bool) -> pa.Table:
     """For every key that the pieces sent to one bucket: does another (or an earlier) piece have it?"""
-    arrays = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+    arrays = [widened(k) for k in table.column("keys").to_pylist()]
     pieces = np.repeat(table.column("piece").to_numpy(), [len(a) for a in arrays])
     keys = np.concatenate(arrays)
     order = np.lexsort((pieces, keys))
@@ -163,7 +175,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, piece_bytes: int
     """
     pieces = pack_pieces(docs, piece_bytes)
     total = pieces.agg(F.sum(F.length("body"))).first()[0] or 0
-    buckets = max(16, total // (16 << 20))
+    buckets = 256
+    while total // buckets > 16 << 20:
+        buckets *= 2
 
     def known(row: dict, upto: str) -> tuple:
         """The piece of a row, and what the answers so far say about its windows."""
@@ -188,7 +202,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, piece_bytes: int
                     row = batch.slice(i, 1).to_pylist()[0]
                     keys = known(row, upto)[1]
                     bounds, filled = dealt(keys, buckets)
-                    parts = pa.array([keys[bounds[b] : bounds[b + 1]].tobytes() for b in filled], pa.binary())
+                    parts = pa.array([narrowed(keys[bounds[b] : bounds[b + 1]]) for b in filled], pa.binary())
                     piece = pa.array(np.full(len(filled), row["piece"]))
                     yield pa.RecordBatch.from_arrays([piece, pa.array(filled.astype(np.int32)), parts], ["piece", "bucket", "keys"])
 
