@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -42,23 +44,40 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def forest_keys(shingles: np.ndarray, ends: np.ndarray, trees: int, depths: tuple[int, int]) -> list[np.ndarray]:
-    """Per text and tree, a hash of the first values of its MinHash signature, for both depths."""
+    """Per text and tree, a hash of the first values of its MinHash signature, for both depths.
+
+    The last array has one bit of every signature value, packed into 64-bit numbers.
+    """
     rng = np.random.default_rng(5)
     depth = max(depths)
     factors = rng.integers(0, 2**31, (trees, depth), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     masks = rng.integers(0, 2**32, (trees, depth), dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     keys = [np.zeros((len(ends) - 1, trees), np.uint64) for _ in depths]
+    bits = np.zeros((len(ends) - 1, -(-trees * depth // 64) * 64), np.uint8)
     for tree in range(trees):
         prefix = np.full(len(ends) - 1, MIX[tree], np.uint64)
         for level in range(depth):
             lowest = np.minimum.reduceat((short ^ masks[tree, level]) * factors[tree, level], ends[:-1])
+            bits[:, tree * depth + level] = lowest & 1
             prefix = (prefix ^ lowest) * MIX[level + 1]
             prefix ^= prefix >> np.uint64(32)
             for key, at in zip(keys, depths):
                 if level + 1 == at:
                     key[:, tree] = prefix
-    return keys
+    return [*keys, np.packbits(bits, axis=1).view(np.uint64)]
+
+
+def may_be_similar(left: Column, right: Column, n_bits: int, similarity: float) -> Column:
+    """False if the signature bits of two texts differ too often for their similarity.
+
+    Bits of texts that are just similar enough differ with chance ``(1 - similarity) / 2``; five
+    standard deviations more are allowed, so about one such pair in a million is missed.
+    """
+    chance = (1 - similarity) / 2
+    allowed = n_bits * chance + 5 * (n_bits * chance * (1 - chance)) ** 0.5
+    words = range(-(-n_bits // 64))
+    return reduce(add, [F.bit_count(left[i].bitwiseXOR(right[i])) for i in words]) <= allowed
 
 
 def prefix_depth(similarity: float, recall: float, trees: int, max_depth: int) -> int:
@@ -100,7 +119,7 @@ def join_near_duplicates(
     path of ``max_depth`` values are compared with the smallest of them. Then the shared path is
     shortened until texts of the wanted similarity meet with a chance of ``recall``, and only
     buckets that still hold several classes are looked at: first against the smallest text,
-    then between all classes left. Every candidate is verified on the whole texts.
+    then between all classes left, unless their signatures rule the pair out. Every candidate is verified on the whole texts.
     """
     depths = (max_depth, prefix_depth(similarity, recall, trees, max_depth))
 
@@ -114,15 +133,15 @@ def join_near_duplicates(
                 empty = pa.array(digest == 0)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(digest.view(np.int64)), pa.array(check), empty, *lists],
-                    ["doc_id", "digest", "check", "empty", "deep", "short"],
+                    ["doc_id", "digest", "check", "empty", "deep", "short", "bits"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, digest long, check long, empty boolean, deep array<long>, short array<long>"
+    schema = "doc_id long, digest long, check long, empty boolean, deep array<long>, short array<long>, bits array<long>"
     signatures = staged(rows.mapInArrow(signed, schema), "signatures")
     texts = staged(
         signatures.filter("NOT empty").groupBy("digest", "check").agg(
-            F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), F.first("deep").alias("deep"), F.first("short").alias("short")
+            F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in ("deep", "short", "bits")]
         ),
         "distinct-texts",
     )
@@ -159,9 +178,11 @@ def join_near_duplicates(
     classes = connected_components(links)
     members = classed(short, classes)
     mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("key")
-    members = staged(members.join(mixed, "key"), "mixed-buckets")
-    other = members.select("key", F.col("node").alias("b"), F.col("class").alias("other"))
-    rest = members.withColumnRenamed("node", "a").join(other, "key").filter("a < b AND class <> other").select("a", "b").distinct()
+    members = staged(members.join(mixed, "key").join(texts.select("node", "bits"), "node"), "mixed-buckets")
+    other = members.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("bits").alias("other_bits"))
+    close = may_be_similar(F.col("bits"), F.col("other_bits"), trees * max_depth, similarity)
+    rest = members.withColumnRenamed("node", "a").join(other, "key").filter(F.expr("a < b AND class <> other") & close)
+    rest = rest.select("a", "b").distinct()
     more = verified(rest.join(tried, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         links = links.unionAll(more)
