@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 from operator import add
 
 import numpy as np
@@ -17,6 +18,8 @@ from kiln.llm.staging import corpus_table, staged
 from kiln.llm.words import MIX, ngram_hashes, slices, split_words
 
 SHINGLE = (0, 1, 2, 3, 4)
+#: Up to this many texts in a bucket are compared pair by pair.
+SMALL_BUCKET = 16
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,8 +121,11 @@ def join_near_duplicates(
     Every text has ``trees`` MinHash signatures, each a path in a prefix trie. Texts that share a
     path of ``max_depth`` values are compared with the smallest of them. Then the shared path is
     shortened until texts of the wanted similarity meet with a chance of ``recall``, and only
-    buckets that still hold several classes are looked at: first against the smallest text,
-    then between all classes left, unless their signatures rule the pair out. Every candidate is verified on the whole texts.
+    buckets that still hold several classes are looked at: first against the smallest text;
+    then, in buckets of up to ``SMALL_BUCKET`` texts, between all classes left, and in larger ones
+    against one text drawn anew in each bucket and turn, until a turn finds no link. So the
+    work grows with the size of a bucket, not its square. Signatures rule out hopeless pairs;
+    every other candidate is verified on the whole texts.
     """
     depths = (max_depth, prefix_depth(similarity, recall, trees, max_depth))
 
@@ -173,18 +179,24 @@ def join_near_duplicates(
     deep = texts.select("node", F.explode("deep").alias("key"))
     links = verified(with_smallest(classed(deep, None)))
     classes = connected_components(links)
-    tried = staged(with_smallest(classed(short, classes)), "pairs")
-    links = links.unionAll(verified(tried))
+    links = links.unionAll(verified(with_smallest(classed(short, classes))))
     classes = connected_components(links)
-    members = classed(short, classes)
-    mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("key")
-    members = staged(members.join(mixed, "key").join(texts.select("node", "bits"), "node"), "mixed-buckets")
-    other = members.select("key", F.col("node").alias("b"), F.col("class").alias("other"), F.col("bits").alias("other_bits"))
-    close = may_be_similar(F.col("bits"), F.col("other_bits"), trees * max_depth, similarity)
-    rest = members.withColumnRenamed("node", "a").join(other, "key").filter(F.expr("a < b AND class <> other") & close)
-    rest = rest.select("a", "b").distinct()
-    more = verified(rest.join(tried, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
+    for turn in count():
+        members = classed(short, classes)
+        mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("size"))
+        members = members.join(mixed.filter("low < high").select("key", "size"), "key").join(texts.select("node", "bits"), "node")
+        members = staged(members, "mixed-buckets")
+        other = members.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "bits")])
+        drawn = F.min_by(F.struct("other_node", "other_class", "other_bits"), F.xxhash64("other_node", "key", F.lit(turn)))
+        leaders = other.groupBy("key").agg(drawn.alias("drawn")).select("key", "drawn.*")
+        pairs = members.join(leaders, "key")
+        if turn == 0:
+            pairs = pairs.unionByName(members.filter(F.col("size") <= SMALL_BUCKET).join(other, "key"))
+        close = may_be_similar(F.col("bits"), F.col("other_bits"), trees * max_depth, similarity)
+        pairs = pairs.filter((F.col("class") != F.col("other_class")) & close)
+        more = verified(pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+        if more.isEmpty():
+            break
         links = links.unionAll(more)
         classes = connected_components(links)
     ends = links.distinct().select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
