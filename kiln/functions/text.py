@@ -13,7 +13,7 @@ NULL_TOKENS = ("", "NA", "null", "NULL")
 
 # A plain decimal number: optional sign, digits with an optional fraction, and an
 # optional exponent. Thousands separators, units and words do not match.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def clear_tokens(col: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:

@@ -23,7 +23,7 @@ from kiln.operators.profiling import (
     value_counts,
 )
 from kiln.plans import _sql
-from kiln.sources.tables import LOAN_TEXT_COLUMNS, SCHEMAS, read_loan_applications, read_table
+from kiln.sources.tables import LOAN_TEXT_COLUMNS, SCHEMAS, read_loan_applications, table_path
 from kiln.storage import new_output_dir
 
 NUMERIC = ["ApplicantIncome", "CoapplicantIncome", "LoanAmount", "Loan_Amount_Term", "Credit_History"]
@@ -103,7 +103,7 @@ def loan_table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows and columns of each stored table; prints each table's schema."""
     parts = []
     for name in ["loan_applications", "price_bars", "garment_images", "batch_losses", "class_names", "model_params"]:
-        df = read_table(spark, base, name)
+        df = spark.read.parquet(table_path(base, name))
         print(f"{name}:")
         df.printSchema()
         parts.append(profile_table(df).select(F.lit(name).alias("table_name"), "n_rows", "n_columns"))

@@ -13,20 +13,23 @@ from collections.abc import Mapping
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.sources.tables import MODEL_PARAMS
 
 
 def params_frame(
-    spark: SparkSession, params: Mapping[str, np.ndarray], model_id: int, preset: str
+    spark: SparkSession, params: Mapping[str, np.ndarray], model_id: int, preset: str, exact: bool = False
 ) -> DataFrame:
-    """A weight table for one model from a dict of arrays (weights stored as float)."""
+    """A weight table for one model from a dict of arrays: floats, or doubles if ``exact``."""
+    kind = np.float64 if exact else np.float32
+    weights = T.StructField("weights", T.ArrayType(T.DoubleType() if exact else T.FloatType()))
     rows = [
         (int(model_id), preset, name, [int(s) for s in np.shape(v)] or [1],
-         [float(x) for x in np.asarray(v, dtype=np.float32).reshape(-1)])
+         [float(x) for x in np.asarray(v, dtype=kind).reshape(-1)])
         for name, v in sorted(params.items())
     ]
-    return spark.createDataFrame(rows, MODEL_PARAMS)
+    return spark.createDataFrame(rows, T.StructType([*MODEL_PARAMS.fields[:-1], weights]))
 
 
 def save_model(df: DataFrame, path: str) -> None:

@@ -68,3 +68,9 @@ def test_uniform_is_in_unit_interval_and_key_driven(spark):
     assert sorted(rows) == sorted(b.collect())
     mean = sum(r["u"] for r in rows) / len(rows)
     assert abs(mean - 0.5) < 0.05
+
+
+def test_number_with_trailing_newline_is_malformed(spark):
+    from kiln.functions.text import parse_double
+
+    assert [r[0] for r in spark.createDataFrame([("360\n",), ("360",)], "a string").select(parse_double("a")).collect()] == [None, 360.0]

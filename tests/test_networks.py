@@ -108,3 +108,16 @@ def test_sharded_training_learns(spark):
     z = mlp.predict_logits(state.params, (x / 255 - 0.5) / 0.5, cfg.spec)
     assert (z.argmax(axis=1) == y).mean() > 0.9
     assert data.agg(F.count("*")).collect()[0][0] == 400
+
+
+def test_checkpoints_are_exact_and_half_written_ones_are_skipped(spark):
+    from kiln.operators.neural.training import TrainState
+    from kiln.sources.checkpoints import epoch_dir, latest_checkpoint, load_checkpoint, save_checkpoint
+    from kiln.storage import new_output_dir
+
+    root = new_output_dir(spark, "test-checkpoints")
+    state = TrainState(params={"w": np.array([1 / 3])}, optimizer={"step": np.array([16_777_217.0])}, epoch=1)
+    save_checkpoint(spark, epoch_dir(root, 1), state, "image_a")
+    spark.range(1).write.parquet(epoch_dir(root, 2) + "/weights")
+    found = load_checkpoint(spark, latest_checkpoint(spark, root))
+    assert found.epoch == 1 and found.params["w"][0] == 1 / 3 and found.optimizer["step"][0] == 16_777_217
