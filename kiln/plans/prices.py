@@ -22,7 +22,7 @@ from kiln.operators.splits import time_split
 from kiln.operators.windows import lookback_windows, prepend_context, tail_rows, window_coverage as coverage
 from kiln.plans import _sql
 from kiln.sources.tables import read_price_bars
-from kiln.storage import new_output_dir
+from kiln.storage import new_output_dir, shared_root
 
 LOOKBACK = 30
 KEYS = ["ticker"]
@@ -60,9 +60,19 @@ def split_series(spark: SparkSession, base: str) -> DataFrame:
     return time_split(close_series(spark, base, start=dt.date(2015, 1, 1)), "trade_date")
 
 
+def stored_series(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of ``split_series``, written once: scaling and windows read them several times."""
+    shared_root(spark)
+    return split_series(spark, base).checkpoint(eager=True)
+
+
 def scaled_series(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Split closes scaled with their ticker's training min and max, and those statistics."""
-    rows = split_series(spark, base)
+    return scale_series(stored_series(spark, base))
+
+
+def scale_series(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``scaled_series`` of given split closes."""
     stats = minmax_stats(rows.filter(F.col("split") == "train"), KEYS, "close")
     return minmax_scale(rows, stats, KEYS, "close", "scaled"), stats
 
@@ -173,16 +183,21 @@ def price_lookback_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def window_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Whether each validation and test row of a ticker has exactly one window."""
-    rows = split_series(spark, base).filter(F.col("split") != "train")
-    scaled, _ = scaled_series(spark, base)
+    rows = stored_series(spark, base)
+    scaled, _ = scale_series(rows)
     w = windows(scaled).filter(F.col("split") != "train")
-    return coverage(rows, w, ["ticker", "split"]).select("ticker", "split", "n_rows", "n_windows", "covered")
+    return coverage(rows.filter(F.col("split") != "train"), w, ["ticker", "split"]).select("ticker", "split", "n_rows", "n_windows", "covered")
 
 
 def last_value_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
     """RMSE of repeating the window's newest close, per ticker and split, in price units."""
     scaled, stats = scaled_series(spark, base)
-    w = windows(scaled).filter(F.col("split") != "train").withColumn("last", F.element_at("window", -1))
+    return last_value_error(windows(scaled), stats)
+
+
+def last_value_error(w: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per ticker and split, the error of forecasting each validation and test window's newest close."""
+    w = w.filter(F.col("split") != "train").withColumn("last", F.element_at("window", -1))
     back = minmax_inverse(w, stats, KEYS, "last", "forecast")
     return back.groupBy("ticker", "split").agg(
         F.count(F.lit(1)).alias("n_windows"),

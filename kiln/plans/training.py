@@ -216,11 +216,11 @@ def resume_image_training(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _forecast_inputs(spark: SparkSession, base: str):
-    shared_root(spark)
-    scaled, stats = prices.scaled_series(spark, base)
+    rows = prices.stored_series(spark, base)
+    scaled, stats = prices.scale_series(rows)
     stats = stats.checkpoint(eager=True)
     w = prices.windows(scaled).checkpoint(eager=True)
-    return scaled, stats, w
+    return rows, stats, w
 
 
 def _write_forecast_outputs(spark: SparkSession, run: str, forecasts: DataFrame, stats: DataFrame) -> DataFrame:
@@ -234,20 +234,55 @@ def _write_forecast_outputs(spark: SparkSession, run: str, forecasts: DataFrame,
     return out
 
 
-def price_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """One LSTM per ticker; dated one-step forecasts for validation and test windows."""
-    run = new_output_dir(spark, "price_forecast")
-    _, stats, w = _forecast_inputs(spark, base)
-    rows = prices.split_series(spark, base).filter(F.col("split") != "train")
-    window_coverage(rows, w.filter(F.col("split") != "train"), ["ticker", "split"]).write.parquet(run + "/coverage")
+def fit_price_forecasters(spark: SparkSession, base: str, run: str) -> None:
+    """Train one LSTM per ticker and write everything about the run under ``run``.
+
+    That is window coverage, weights, losses per epoch (``history``), scaling statistics,
+    dated ``forecasts``, their ``rmse`` and that of the last-value ``baseline``.
+    """
+    rows, stats, w = _forecast_inputs(spark, base)
+    later = F.col("split") != "train"
+    window_coverage(rows.filter(later), w.filter(later), ["ticker", "split"]).write.parquet(run + "/coverage")
+    # Fewer training rows than a window is long leave a ticker's first rows without one.
+    full = stats.filter(F.col("n_train") >= prices.LOOKBACK).select("ticker")
+    gaps = spark.read.parquet(run + "/coverage").filter("NOT covered").join(full, "ticker")
+    if not gaps.isEmpty():
+        raise ValueError(f"validation or test rows without exactly one window: {gaps.first()}")
+    prices.last_value_error(w, stats).write.parquet(run + "/baseline")
     # Spread the series over all cores: each group's training is the costly part.
     spread = w.repartitionByRange(spark.sparkContext.defaultParallelism, "ticker")
     result = train_lstm_per_series(spread, LSTMConfig(seed=SEED)).checkpoint(eager=True)
     result.filter(F.col("kind") == "weights").select(
         "ticker", "tensor", "shape", "weights", "best_epoch", "n_epochs"
     ).write.parquet(run + "/weights")
+    result.filter(F.col("kind") == "epoch").select(
+        "ticker", "epoch", "train_loss", "val_loss", (F.col("epoch") == F.col("best_epoch")).alias("kept")
+    ).write.parquet(run + "/history")
     forecasts = result.filter(F.col("kind") == "forecast").select("ticker", "split", "target_date", "output", "close")
-    return _write_forecast_outputs(spark, run, forecasts, stats)
+    _write_forecast_outputs(spark, run, forecasts, stats)
+
+
+def price_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """One LSTM per ticker; dated one-step forecasts for validation and test windows."""
+    run = new_output_dir(spark, "price_forecast")
+    fit_price_forecasters(spark, base, run)
+    return spark.read.parquet(run + "/forecasts")
+
+
+def price_forecast_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """Error of each ticker's forecaster in price units, next to repeating the last close."""
+    run = new_output_dir(spark, "price_forecast_rmse")
+    fit_price_forecasters(spark, base, run)
+    baseline = spark.read.parquet(run + "/baseline").select("ticker", "split", F.col("rmse").alias("baseline_rmse"))
+    rmse = spark.read.parquet(run + "/rmse").select("ticker", "split", F.col("n").alias("n_windows"), "rmse")
+    return rmse.join(baseline, ["ticker", "split"])
+
+
+def price_forecast_history(spark: SparkSession, base: str) -> DataFrame:
+    """Training and validation loss per epoch of each ticker's forecaster."""
+    run = new_output_dir(spark, "price_forecast_history")
+    fit_price_forecasters(spark, base, run)
+    return spark.read.parquet(run + "/history")
 
 
 def price_forecast_pooled(spark: SparkSession, base: str) -> DataFrame:
