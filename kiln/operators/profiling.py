@@ -112,8 +112,9 @@ def column_quantiles(
 
     Values are observed values within ``rel_error * n`` ranks of the exact
     quantile (Greenwald-Khanna sketches merged across tasks), never interpolated.
+    With ``rel_error`` 0 they are exact, and the sketches hold every distinct value.
     """
-    accuracy = max(1, int(round(1.0 / rel_error)))
+    accuracy = min(max(1, round(1.0 / rel_error)), 2**31 - 1) if rel_error else 2**31 - 1
     probs = [float(p) for p in probs]
     aggs = []
     for i, c in enumerate(cols):

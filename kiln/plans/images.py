@@ -46,6 +46,24 @@ def valid_images(spark: SparkSession, base: str) -> DataFrame:
     return checked_images(spark, base).filter(F.col("valid")).drop("valid", "reason")
 
 
+def image_flags(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
+    """``image_id, split, label, valid`` of each image, of one split if given.
+
+    Copies of an image are equal, so pixels are judged where they are read and stay out of
+    the shuffle that drops copies.
+    """
+    stored = read_garment_images(spark, base)
+    if split is not None:
+        stored = stored.filter(F.col("split") == split)
+    flags = validate_images(stored).select("image_id", "split", "label", "valid", "ingested_at")
+    return latest_rows(flags, ["image_id"], "ingested_at").drop("ingested_at")
+
+
+def valid_train_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Ids of the valid training images."""
+    return image_flags(spark, base, "train").filter("valid").select("image_id")
+
+
 def exact_fit_split(valid_train: DataFrame, fraction: float = 0.8, seed: int = SEED) -> DataFrame:
     """Training images divided into exactly ``int(fraction * n)`` fit rows and the rest."""
     return exact_split(valid_train, "image_id", fraction=fraction, seed=f"{seed}/exact_split")
@@ -85,7 +103,7 @@ def validate_garment_images(spark: SparkSession, base: str) -> DataFrame:
 def image_split_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stored, distinct and valid images per split."""
     stored = read_garment_images(spark, base).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
-    checked = checked_images(spark, base).groupBy("split").agg(
+    checked = image_flags(spark, base).groupBy("split").agg(
         F.count(F.lit(1)).alias("n_distinct"), F.count_if(F.col("valid")).alias("n_valid")
     )
     return stored.join(checked, "split", "left").select(
@@ -96,7 +114,7 @@ def image_split_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def image_label_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid images per split and label, with class names."""
-    counts = valid_images(spark, base).groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
+    counts = image_flags(spark, base).filter("valid").groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
     names = F.broadcast(read_class_names(spark, base))
     return counts.join(names, "label", "left").select("split", "label", "name", "n")
 
@@ -114,14 +132,12 @@ def random_hflip(spark: SparkSession, base: str) -> DataFrame:
 
 def image_exact_split(spark: SparkSession, base: str) -> DataFrame:
     """Valid training images divided into exact fit and validation parts."""
-    train = valid_images(spark, base).filter(F.col("split") == "train").select("image_id")
-    return exact_fit_split(train).select("image_id", "part")
+    return exact_fit_split(valid_train_ids(spark, base)).select("image_id", "part")
 
 
 def image_batches(spark: SparkSession, base: str) -> DataFrame:
     """Fit images assigned to shuffled batches of 64 for epochs 1 and 2."""
-    train = valid_images(spark, base).filter(F.col("split") == "train").select("image_id")
-    fit = exact_fit_split(train).filter(F.col("part") == "fit").select("image_id")
+    fit = exact_fit_split(valid_train_ids(spark, base)).filter(F.col("part") == "fit").select("image_id")
     return assign_batches(fit, "image_id", 64, [1, 2], seed=SEED).select("image_id", "epoch", "batch", "position")
 
 

@@ -24,7 +24,7 @@ from kiln.operators.profiling import (
 )
 from kiln.plans import _sql
 from kiln.sources.tables import LOAN_TEXT_COLUMNS, SCHEMAS, read_loan_applications, table_path
-from kiln.storage import new_output_dir
+from kiln.storage import new_output_dir, shared_root
 
 NUMERIC = ["ApplicantIncome", "CoapplicantIncome", "LoanAmount", "Loan_Amount_Term", "Credit_History"]
 AMOUNTS = NUMERIC[:4]
@@ -57,8 +57,6 @@ def clean_applications(typed: DataFrame) -> tuple[DataFrame, dict]:
 def _checkpointed_typed(spark: SparkSession, base: str) -> DataFrame:
     # The typed current table feeds several aggregations; cut its lineage once so
     # the raw scan and the de-duplicating shuffle run a single time.
-    from kiln.storage import shared_root
-
     shared_root(spark)
     return typed_applications(current_applications(spark, base)).checkpoint(eager=True)
 
@@ -116,7 +114,8 @@ def loan_table_profile(spark: SparkSession, base: str) -> DataFrame:
 def loan_null_counts(spark: SparkSession, base: str) -> DataFrame:
     """Nulls per column: raw, after clearing tokens and casting, after imputation."""
     cols = [f.name for f in SCHEMAS["loan_applications"].fields]
-    raw = current_applications(spark, base)
+    shared_root(spark)
+    raw = current_applications(spark, base).checkpoint(eager=True)
     _, fills = clean_applications(typed_applications(raw))
     # One pass over the current rows: raw null flags ride along as boolean
     # columns while the cleared and imputed stages are expressions over the typed ones.
@@ -166,8 +165,9 @@ def loan_column_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def loan_iqr_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Interquartile fences and outlier counts of the cleaned amounts; rows are kept."""
-    typed = _checkpointed_typed(spark, base)
-    clean, _ = clean_applications(typed)
+    shared_root(spark)
+    typed = typed_applications(current_applications(spark, base)).select(*AMOUNTS).checkpoint(eager=True)
+    clean, _ = impute_median(typed, AMOUNTS)
     return iqr_outliers(clean, AMOUNTS, 1.5, 0.001)
 
 
