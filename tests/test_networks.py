@@ -1,13 +1,27 @@
 """Network code: gradient checks, training on Spark, checkpoints and resuming."""
 
+import datetime as dt
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.neural import lstm, mlp
 from kiln.operators.neural.adam import Adam
-from kiln.operators.neural.training import LSTMConfig, MLPConfig, MLPTrainer, fit_lstm_local
+from kiln.operators.neural.training import (
+    SHARD_RESULT,
+    LSTMConfig,
+    MLPConfig,
+    MLPTrainer,
+    PooledLSTMTrainer,
+    average_shards,
+    fit_lstm_local,
+    mini_batches,
+    pack,
+)
 from kiln.sources.checkpoints import load_checkpoint, save_checkpoint
+from kiln.storage import new_output_dir
 
 
 def _numeric_check(loss, params, grads, rng):
@@ -121,3 +135,44 @@ def test_checkpoints_are_exact_and_half_written_ones_are_skipped(spark):
     spark.range(1).write.parquet(epoch_dir(root, 2) + "/weights")
     found = load_checkpoint(spark, latest_checkpoint(spark, root))
     assert found.epoch == 1 and found.params["w"][0] == 1 / 3 and found.optimizer["step"][0] == 16_777_217
+
+
+@pytest.mark.parametrize("n, merge, sizes", [
+    (0, False, []), (1, True, [1]), (4, False, [4]), (5, False, [4, 1]), (5, True, [5]), (9, True, [4, 5]), (10, True, [4, 4, 2]),
+])
+def test_mini_batches_keep_every_row_in_order(n, merge, sizes):
+    rows = pd.DataFrame({"v": range(n)})
+    frames = [rows.iloc[:3], rows.iloc[3:3], rows.iloc[3:]]
+    batches = list(mini_batches(iter(frames), 4, merge))
+    assert [len(b) for b in batches] == sizes
+    assert [v for b in batches for v in b["v"]] == list(range(n))
+
+
+def test_shards_average_by_rows(spark):
+    rows = [(i, n, [float(i)], pack({"p.w": np.array([v]), "opt.step": np.array([s])}))
+            for i, (n, v, s) in enumerate([(1, 4.0, 7.0), (3, 8.0, 9.0)])]
+    params, opt, losses, n = average_shards(spark.createDataFrame(rows, SHARD_RESULT).repartition(2))
+    assert (params["w"][0], opt["step"][0], losses, n) == (7.0, 9.0, [0.0, 1.0], 4)
+
+
+def test_resumed_run_keeps_its_shards_and_equals_an_uninterrupted_one(spark):
+    data = _toy_images(spark, 120, seed=2)
+    cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4, dropout=0.1), lr=1e-2, epochs=3, batch_size=16, height=4, width=4)
+    full = MLPTrainer(spark, cfg, n_shards=3).fit(data)
+    path = new_output_dir(spark, "test-resume")
+    save_checkpoint(spark, path, MLPTrainer(spark, cfg, n_shards=3).fit(data, stop_after=1), "toy")
+    resumed = MLPTrainer(spark, cfg).fit(data, state=load_checkpoint(spark, path))
+    assert resumed.n_shards == 3
+    for name, values in full.params.items():
+        assert np.array_equal(values, resumed.params[name])
+
+
+def test_pooled_forecaster_learns(spark):
+    # A made-up wave of two series, in windows of five values.
+    wave = (np.sin(np.arange(120) / 5) + 1) / 2
+    rows = [(t, dt.date(2020, 1, 1) + dt.timedelta(i), [float(v) for v in wave[i:i + 5]], float(wave[i + 5]))
+            for t in "AB" for i in range(110)]
+    windows = spark.createDataFrame(rows, "ticker string, target_date date, window array<double>, target double")
+    cfg = LSTMConfig(spec=lstm.LSTMSpec(hidden=8, layers=1, dropout=0.0), lr=2e-2, epochs=6)
+    state = PooledLSTMTrainer(spark, cfg, n_shards=2).fit(windows, windows)
+    assert state.best_loss < state.history[0]["val_loss"] / 2
