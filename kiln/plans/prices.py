@@ -104,6 +104,18 @@ def windows(scaled: DataFrame, n: int = LOOKBACK) -> DataFrame:
     )
 
 
+def latest_windows(scaled: DataFrame, n: int = LOOKBACK) -> DataFrame:
+    """The newest ``n`` scaled closes of each ticker, oldest first, with its last date and close."""
+    newest = tail_rows(scaled, KEYS, "trade_date", n)
+    ordered = F.sort_array(F.collect_list(F.struct("trade_date", "scaled", "close")))
+    return newest.groupBy("ticker").agg(ordered.alias("rows")).filter(F.size("rows") == n).select(
+        "ticker",
+        F.element_at("rows", -1)["trade_date"].alias("last_date"),
+        F.element_at("rows", -1)["close"].alias("last_close"),
+        F.col("rows.scaled").alias("window"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -18,15 +18,18 @@ pooled model for all.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.arrays import argmax, normalize_pixels
 from kiln.operators.dedup import latest_rows
 from kiln.operators.features import minmax_inverse
 from kiln.operators.images import random_hflip
 from kiln.operators.metrics import regression_error
-from kiln.operators.neural import mlp
-from kiln.operators.neural.scoring import lstm_output
+from kiln.operators.neural import lstm, mlp
+from kiln.operators.neural.scoring import lstm_output, lstm_spec_from_params, mlp_logits, mlp_spec_from_params
 from kiln.operators.neural.training import (
     LSTMConfig,
     MLPConfig,
@@ -46,8 +49,8 @@ from kiln.sources.checkpoints import (
     load_checkpoint,
     save_checkpoint,
 )
-from kiln.sources.tables import read_batch_losses
-from kiln.sources.weights import params_frame
+from kiln.sources.tables import read_batch_losses, read_class_names
+from kiln.sources.weights import load_model, params_frame, to_arrays
 from kiln.storage import new_output_dir, shared_root
 
 SEED = 42
@@ -159,6 +162,24 @@ def image_classification_c(spark: SparkSession, base: str) -> DataFrame:
     return _image_report(spark, base, "image_c")
 
 
+def label_unlabelled_images(spark: SparkSession, base: str) -> DataFrame:
+    """A proposed class for every sound image without a label, from the saved batch-normalised preset.
+
+    Proposals are written to a table of their own, apart from the given labels.
+    """
+    run = new_output_dir(spark, "label_unlabelled_images")
+    trainer, state, _ = train_image_preset(spark, base, "image_c", run)
+    params_frame(spark, trainer.kept_params(state), 0, "image_c").write.parquet(run + "/weights")
+    params = to_arrays(load_model(spark, run + "/weights"))
+    # The label is the last thing checked, so these images passed every other rule.
+    unlabelled = spark.read.parquet(run + "/quarantine").filter((F.col("reason") == "label") & F.col("label").isNull())
+    logits = mlp_logits(spark, params, mlp_spec_from_params(params), normalize_pixels("pixels"))
+    proposed = unlabelled.select("image_id", argmax(logits).cast("int").alias("predicted"))
+    names = read_class_names(spark, base).select(F.col("label").alias("predicted"), F.col("name").alias("class_name"))
+    proposed.join(names, "predicted", "left").select("image_id", "predicted", "class_name").write.parquet(run + "/proposed")
+    return spark.read.parquet(run + "/proposed")
+
+
 def image_training_checkpoint(spark: SparkSession, base: str) -> DataFrame:
     """Train the two-hidden-layer preset and write a full checkpoint; describe what was stored."""
     run = new_output_dir(spark, "image_training_checkpoint")
@@ -238,9 +259,11 @@ def fit_price_forecasters(spark: SparkSession, base: str, run: str) -> None:
     """Train one LSTM per ticker and write everything about the run under ``run``.
 
     That is window coverage, weights, losses per epoch (``history``), scaling statistics,
-    dated ``forecasts``, their ``rmse`` and that of the last-value ``baseline``.
+    dated ``forecasts``, their ``rmse``, that of the last-value ``baseline``, and each
+    ticker's ``latest`` window.
     """
     rows, stats, w = _forecast_inputs(spark, base)
+    prices.latest_windows(prices.scale_series(rows)[0]).write.parquet(run + "/latest")
     later = F.col("split") != "train"
     window_coverage(rows.filter(later), w.filter(later), ["ticker", "split"]).write.parquet(run + "/coverage")
     # Fewer training rows than a window is long leave a ticker's first rows without one.
@@ -285,6 +308,44 @@ def price_forecast_history(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(run + "/history")
 
 
+def forecast_next(latest: DataFrame, weights: DataFrame) -> DataFrame:
+    """``ticker, last_date, last_close, output``: the scaled close after each latest window, by the ticker's own model."""
+
+    def score(window: pd.DataFrame, tensors: pd.DataFrame) -> pd.DataFrame:
+        found = window[["ticker", "last_date", "last_close"]]
+        if window.empty or tensors.empty:
+            return found.head(0).assign(output=[])
+        params = {
+            r.tensor: np.asarray(r.weights, dtype=np.float64).reshape(tuple(r.shape))
+            for r in tensors[["tensor", "shape", "weights"]].itertuples(index=False)
+        }
+        return found.assign(output=lstm.predict(params, np.stack(window["window"]), lstm_spec_from_params(params)))
+
+    pairs = latest.groupBy("ticker").cogroup(weights.groupBy("ticker"))
+    return pairs.applyInPandas(score, "ticker string, last_date date, last_close double, output double")
+
+
+def next_close_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The close after each ticker's last session, forecast by the ticker's own LSTM."""
+    run = new_output_dir(spark, "next_close_forecast")
+    fit_price_forecasters(spark, base, run)
+    return next_closes(spark, run)
+
+
+def next_closes(spark: SparkSession, run: str) -> DataFrame:
+    """Forecast each ticker's next close with the models saved in ``run``; the result is written there too.
+
+    Tickers without validation windows are left out: nothing chose their weights.
+    """
+    latest, weights, validated, stats = (
+        spark.read.parquet(f"{run}/{name}") for name in ("latest", "weights", "history", "scaler_stats")
+    )
+    scored = forecast_next(latest.join(validated.select("ticker").distinct(), "ticker", "left_semi"), weights)
+    back = minmax_inverse(scored, stats, ["ticker"], "output", "predicted")
+    back.select("ticker", "last_date", "last_close", "predicted").write.parquet(run + "/next_closes")
+    return spark.read.parquet(run + "/next_closes")
+
+
 def price_forecast_pooled(spark: SparkSession, base: str) -> DataFrame:
     """One LSTM trained on every ticker's windows; forecasts through each ticker's scaler."""
     run = new_output_dir(spark, "price_forecast_pooled")

@@ -16,6 +16,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files with every field as text, exactly as written; an empty field is null.
+
+    Quoted fields may hold commas, doubled quotes and line breaks, so a file is read by one
+    task: land many files rather than a large one.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8")
+    fields = reader.csv(path)
+    return fields.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in fields.columns])
+
+
 def write_results(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a metrics or predictions table as Parquet or headed CSV."""
     if fmt == "parquet":

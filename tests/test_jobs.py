@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from kiln.operators.neural import lstm, mlp
 from kiln.plans import images, loan_models, loans, prices, training_logs
+from kiln.sources.files import read_text_csv
 from kiln.sources.tables import read_model_params
 from kiln.sources.weights import to_arrays
+from kiln.storage import new_output_dir
 
 
 def test_quantiles_meet_rank_bound(spark, odd_tables):
@@ -167,3 +169,15 @@ def test_best_run_is_lowest_best_loss(spark, odd_tables):
         runs = [b for b in best if b["preset"] == r["preset"]]
         low = min(runs, key=lambda b: (b["best_val_loss"], b["run_id"]))
         assert (r["run_id"], r["n_runs"]) == (low["run_id"], len(runs))
+
+
+def test_csv_fields_are_read_as_written(spark):
+    path = new_output_dir(spark, "test-csv")
+    # Made-up fields that a careless reader would trim, split or turn into nulls.
+    rows = [("a,b", ' "quoted" '), ("two\nlines\r\nhere", "back\\slash\\"), ("NA", None), ("", "é"), ("null", "#1")]
+    written = spark.createDataFrame(rows, "first string, second string").repartition(3)
+    written.write.options(
+        header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
+    found = {tuple(r) for r in read_text_csv(spark, path).collect()}
+    assert found == {(a or None, b) for a, b in rows}

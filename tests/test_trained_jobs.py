@@ -33,6 +33,22 @@ def test_forecasters_report_errors_and_losses(spark):
         assert kept["val_loss"] == min(r["val_loss"] for r in epochs)
         train = [c for (t, d), c in closes.items() if t == ticker and d.year == 2021]
         assert rmse[ticker, "validation"] == pytest.approx(math.sqrt(kept["val_loss"]) * (max(train) - min(train)), rel=1e-3)
+    following = {r["ticker"]: r for r in training.next_closes(spark, run).collect()}
+    assert set(following) == {"AAA", "BBB"}
+    for ticker, r in following.items():
+        assert r["last_date"] == days[-1] and r["last_close"] == closes[ticker, days[-1]]
+        assert abs(r["predicted"] - r["last_close"]) < 20
+
+
+def test_feature_weights_of_loan_models(spark, tables):
+    weights = {}
+    for r in loan_models.explain_loan_models(spark, tables).collect():
+        weights.setdefault(r["model"], {})[r["feature"]] = r["weight"]
+    assert len({frozenset(w) for w in weights.values()}) == 1 and len(weights["decision_tree"]) == 8
+    for model in ("decision_tree", "random_forest"):
+        assert min(weights[model].values()) >= 0 and sum(weights[model].values()) == pytest.approx(1)
+        assert max(weights[model], key=weights[model].get) == "Credit_History"
+    assert weights["logistic_regression"]["Credit_History"] > 0
 
 
 def test_new_loans_are_scored_from_the_saved_run(spark, tables):
