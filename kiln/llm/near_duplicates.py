@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import count
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from kiln.llm.components import connected_components
 from kiln.llm.staging import corpus_table, staged
 from kiln.llm.words import MIX, ngram_hashes, slices, split_words
 
 SHINGLE = (0, 1, 2, 3, 4)
-#: Up to this many texts in a bucket are compared pair by pair.
-SMALL_BUCKET = 16
+#: A task compares two blocks of a family: families of over ``BLOCK`` texts are cut into up to eight
+#: blocks, and into more only where one would exceed ``MAX_BLOCK`` texts or ``MAX_SHINGLES`` shingles.
+BLOCK, MAX_BLOCK, MAX_SHINGLES = 128, 1024, 500_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,41 +43,21 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shingles, ends, digest
 
 
-def forest_keys(shingles: np.ndarray, ends: np.ndarray, trees: int, depths: tuple[int, int]) -> list[np.ndarray]:
-    """Per text and tree, a hash of the first values of its MinHash signature, for both depths.
-
-    The last array has one bit of every signature value, packed into 64-bit numbers.
-    """
+def forest_keys(shingles: np.ndarray, ends: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """Per text and tree, a hash of the ``depth`` values of its MinHash signature."""
     rng = np.random.default_rng(5)
-    depth = max(depths)
     factors = rng.integers(0, 2**31, (trees, depth), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     masks = rng.integers(0, 2**32, (trees, depth), dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    keys = [np.zeros((len(ends) - 1, trees), np.uint64) for _ in depths]
-    bits = np.zeros((len(ends) - 1, -(-trees * depth // 64) * 64), np.uint8)
+    keys = np.empty((len(ends) - 1, trees), np.uint64)
     for tree in range(trees):
         prefix = np.full(len(ends) - 1, MIX[tree], np.uint64)
         for level in range(depth):
             lowest = np.minimum.reduceat((short ^ masks[tree, level]) * factors[tree, level], ends[:-1])
-            bits[:, tree * depth + level] = lowest & 1
             prefix = (prefix ^ lowest) * MIX[level + 1]
             prefix ^= prefix >> np.uint64(32)
-            for key, at in zip(keys, depths):
-                if level + 1 == at:
-                    key[:, tree] = prefix
-    return [*keys, np.packbits(bits, axis=1).view(np.uint64)]
-
-
-def may_be_similar(left: Column, right: Column, n_bits: int, similarity: float) -> Column:
-    """False if the signature bits of two texts differ too often for their similarity.
-
-    Bits of texts that are just similar enough differ with chance ``(1 - similarity) / 2``; five
-    standard deviations more are allowed, so about one such pair in a million is missed.
-    """
-    chance = (1 - similarity) / 2
-    allowed = n_bits * chance + 5 * (n_bits * chance * (1 - chance)) ** 0.5
-    words = range(-(-n_bits // 64))
-    return reduce(add, [F.bit_count(left[i].bitwiseXOR(right[i])) for i in words]) <= allowed
+        keys[:, tree] = prefix
+    return keys
 
 
 def prefix_depth(similarity: float, recall: float, trees: int, max_depth: int) -> int:
@@ -91,19 +68,53 @@ def prefix_depth(similarity: float, recall: float, trees: int, max_depth: int) -
     return 1
 
 
-@F.arrow_udf(DoubleType())
-def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    found = np.empty(len(left))
-    table = pa.record_batch([left, right], ["left", "right"])
-    at = 0
-    for part in slices(table, "right", 2 << 20):
-        (a, a_ends, _), (b, b_ends, _) = shingle_sets(part.column("left")), shingle_sets(part.column("right"))
-        for i in range(part.num_rows):
-            x, y = np.unique(a[a_ends[i] : a_ends[i + 1]]), np.unique(b[b_ends[i] : b_ends[i + 1]])
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found[at] = common / (len(x) + len(y) - common)
-            at += 1
-    return pa.array(found)
+def similar_texts(texts: pa.Array, blocks: np.ndarray, similarity: float) -> np.ndarray:
+    """Matrix that is true where two texts are similar enough.
+
+    With texts of two blocks, only those of different blocks are compared.
+    """
+    shingles, ends, _ = shingle_sets(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
+    order = np.lexsort((owner, shingles))
+    shingles, owner = shingles[order], owner[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+    shingles, owner = shingles[new], owner[new]
+    sizes = np.bincount(owner, minlength=len(texts))
+    starts = np.nonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))[0]
+    held = np.diff(np.append(starts, len(owner)))
+    starts, held = starts[held > 1], held[held > 1]
+    # Shingles that the same texts hold are one column, which counts as often as there are such shingles.
+    marks = np.random.default_rng(7).integers(0, 2**64, len(texts), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(marks[owner])])
+    _, column, weights = np.unique(sums[starts + held] - sums[starts], return_index=True, return_counts=True)
+    starts, held = starts[column], held[column]
+    first, second = (np.nonzero(blocks == b)[0] for b in (blocks.min(), blocks.max()))
+    common = np.zeros((len(first), len(second)), np.float32)
+    for at in range(0, len(starts), 4096):
+        begin, size = starts[at : at + 4096], held[at : at + 4096]
+        place = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        holds = np.zeros((len(texts), len(begin)), np.float32)
+        holds[owner[place], np.repeat(np.arange(len(begin)), size)] = 1
+        common += (holds[first] * weights[at : at + 4096].astype(np.float32)) @ holds[second].T
+    common = common.astype(np.float64)
+    enough = common / (sizes[first][:, None] + sizes[second] - common) >= similarity
+    similar = np.zeros((len(texts), len(texts)), bool)
+    similar[np.ix_(first, second)] = enough
+    similar[np.ix_(second, first)] = enough.T
+    np.fill_diagonal(similar, False)
+    return similar
+
+
+def linked_to(similar: np.ndarray) -> np.ndarray:
+    """For each text, the first one that links connect it with."""
+    lowest = np.arange(len(similar))
+    while True:
+        lower = np.minimum(lowest, np.where(similar, lowest, len(similar)).min(axis=1))
+        lower = lower[lower]
+        if (lower == lowest).all():
+            return lowest
+        lowest = lower
 
 
 def join_near_duplicates(
@@ -114,97 +125,68 @@ def join_near_duplicates(
     Two texts are linked if the Jaccard similarity of their sets of word five-grams is at least
     ``similarity``; a class is what links connect, named by its smallest ``doc_id``. ``n_copies``
     documents have the same words as this one, itself included; they are one text here.
-    ``n_links`` counts the other texts that this one was compared with and linked to. Texts
-    already in one class are not compared further, so a class of n texts may have as few as n - 1 links.
+    ``n_links`` counts the links that hold this one in its class; others within the class are left out.
     Documents without words, null or empty, are classes of their own.
 
-    Every text has ``trees`` MinHash signatures, each a path in a prefix trie. Texts that share a
-    path of ``max_depth`` values are compared with the smallest of them. Then the shared path is
-    shortened until texts of the wanted similarity meet with a chance of ``recall``, and only
-    buckets that still hold several classes are looked at: first against the smallest text;
-    then, in buckets of up to ``SMALL_BUCKET`` texts, between all classes left, and in larger ones
-    against one text drawn anew in each bucket and turn, until a turn finds no link. So the
-    work grows with the size of a bucket, not its square. Signatures rule out hopeless pairs;
-    every other candidate is verified on the whole texts.
+    Every text has ``trees`` MinHash signatures, so short that texts of the wanted similarity
+    share one with a chance of ``recall``. Texts that shared signatures connect are a family, and
+    within it every text is compared with every other on the whole texts, however large it is.
+    Large families are cut into blocks, and each task compares two of them; it returns a row per
+    text, not per pair.
     """
-    depths = (max_depth, prefix_depth(similarity, recall, trees, max_depth))
+    depth = prefix_depth(similarity, recall, trees, max_depth)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 shingles, ends, digest = shingle_sets(part.column("text"))
-                keys = forest_keys(shingles, ends, trees, depths)
-                lists = [pa.array(list(k.view(np.int64)), pa.list_(pa.int64())) for k in keys]
+                keys = pa.array(list(forest_keys(shingles, ends, trees, depth).view(np.int64)), pa.list_(pa.int64()))
                 check = np.bitwise_xor.reduceat(shingles * MIX[2], ends[:-1]).view(np.int64)
-                empty = pa.array(digest == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(digest.view(np.int64)), pa.array(check), empty, *lists],
-                    ["doc_id", "digest", "check", "empty", "deep", "short", "bits"],
+                    [part.column("doc_id"), pa.array(digest.view(np.int64)), pa.array(check), pa.array(digest == 0), pa.array(np.diff(ends)), keys],
+                    ["doc_id", "digest", "check", "empty", "size", "keys"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, digest long, check long, empty boolean, deep array<long>, short array<long>, bits array<long>"
+    schema = "doc_id long, digest long, check long, empty boolean, size long, keys array<long>"
     signatures = staged(rows.mapInArrow(signed, schema), "signatures")
     texts = staged(
         signatures.filter("NOT empty").groupBy("digest", "check").agg(
-            F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in ("deep", "short", "bits")]
+            F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in ("size", "keys")]
         ),
         "distinct-texts",
     )
-    short = texts.select("node", F.explode("short").alias("key"))
-    shared = short.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    short = staged(short.join(shared, "key"), "forest")
-    bodies = staged(rows.join(short.select(F.col("node").alias("doc_id")).distinct(), "doc_id"), "candidate-texts")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs of texts (columns a, b) that are similar enough."""
-        left = bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", _jaccard("text_a", "text_b").alias("similarity"))
-        return staged(compared.filter(F.col("similarity") >= similarity).select("a", "b"), "links")
-
-    def classed(members: DataFrame, classes: DataFrame | None) -> DataFrame:
-        if classes is None:
-            return members.withColumn("class", F.col("node"))
-        return members.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node")).drop("component")
-
-    def with_smallest(members: DataFrame) -> DataFrame:
-        """Each member of a bucket with several classes, and the smallest text there, if of another class."""
-        least = members.groupBy("key").agg(
-            F.min(F.struct("node", "class")).alias("least"), F.min("class").alias("low"), F.max("class").alias("high")
-        )
-        mixed = members.join(least.filter("low < high").select("key", "least"), "key").filter(F.col("class") != F.col("least.class"))
-        return mixed.select(F.col("least.node").alias("a"), F.col("node").alias("b")).distinct()
-
-    deep = texts.select("node", F.explode("deep").alias("key"))
-    links = verified(with_smallest(classed(deep, None)))
-    classes = connected_components(links)
-    links = links.unionAll(verified(with_smallest(classed(short, classes))))
+    forest = texts.select("node", F.explode("keys").alias("key"))
+    least = forest.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    joined = connected_components(forest.join(least, "key").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    families = joined.select("node", F.col("component").alias("family"))
+    families = families.unionAll(families.select(F.col("family").alias("node"), "family").distinct()).join(texts.select("node", "size"), "node")
+    n_blocks = F.greatest(
+        F.least(F.ceil(F.count(F.lit(1)) / BLOCK), F.lit(8)), F.ceil(F.count(F.lit(1)) / MAX_BLOCK), F.ceil(F.sum("size") / MAX_SHINGLES)
+    )
+    cut = families.groupBy("family").agg(n_blocks.alias("n_blocks"))
+    members = families.join(cut, "family").withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+    members = members.join(rows.withColumnRenamed("doc_id", "node"), "node")
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    members = members.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "text")
+
+    def compared(pair: pa.Table) -> pa.Table:
+        blocks, nodes = pair.column("block").to_numpy(), pair.column("node").to_numpy()
+        if pair.column("low")[0] != pair.column("high")[0] and (blocks == blocks[0]).all():
+            similar = np.zeros((len(nodes), len(nodes)), bool)
+        else:
+            similar = similar_texts(pair.column("text").combine_chunks(), blocks, similarity)
+        linked = similar.any(axis=1)
+        return pa.table({"a": nodes[linked], "b": nodes[linked_to(similar)][linked]})
+
+    links = staged(members.groupBy("family", "low", "high").applyInArrow(compared, "a long, b long"), "links")
     classes = connected_components(links)
-    for turn in count():
-        members = classed(short, classes)
-        mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("size"))
-        members = members.join(mixed.filter("low < high").select("key", "size"), "key").join(texts.select("node", "bits"), "node")
-        members = staged(members, "mixed-buckets")
-        other = members.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "bits")])
-        drawn = F.min_by(F.struct("other_node", "other_class", "other_bits"), F.xxhash64("other_node", "key", F.lit(turn)))
-        leaders = other.groupBy("key").agg(drawn.alias("drawn")).select("key", "drawn.*")
-        pairs = members.join(leaders, "key")
-        if turn == 0:
-            pairs = pairs.unionByName(members.filter(F.col("size") <= SMALL_BUCKET).join(other, "key"))
-        close = may_be_similar(F.col("bits"), F.col("other_bits"), trees * max_depth, similarity)
-        pairs = pairs.filter((F.col("class") != F.col("other_class")) & close)
-        more = verified(pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
-        if more.isEmpty():
-            break
-        links = links.unionAll(more)
-        classes = connected_components(links)
-    ends = links.distinct().select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    named = classed(texts.select("node", "digest", "check", "n_copies"), classes).join(ends, "node", "left")
+    ends = links.filter("a <> b").select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    named = texts.select("node", "digest", "check", "n_copies").join(classes, "node", "left").join(ends, "node", "left")
     return signatures.select("doc_id", "digest", "check", "empty").join(named, ["digest", "check"], "left").select(
         "doc_id",
-        F.when(F.col("empty"), F.col("doc_id")).otherwise(F.col("class")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.col("empty"), F.col("doc_id")).otherwise(F.coalesce("component", "node")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.when(F.col("empty"), F.lit(1)).otherwise(F.col("n_copies")).cast("long").alias("n_copies"),
     )
 

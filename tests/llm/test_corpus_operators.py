@@ -71,6 +71,21 @@ def test_near_duplicates(docs, no_docs):
     assert join_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_in_a_large_family(spark):
+    # Made-up pages of one template, about 0.7 alike, with some that are closer to one other page.
+    template, pages = prose(280).split(), []
+    for _ in range(300):
+        pages.append(template[:240] + prose(40).split())
+    for i in range(0, 60, 2):
+        pages[i + 1] = pages[i][:-4] + prose(4).split()
+    for i in range(60, 66):
+        pages[i] = pages[60][:-1] + [f"page{i}"]
+    sets = [{tuple(p[j : j + 5]) for j in range(len(p) - 4)} for p in pages]
+    close = [[j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    found = join_near_duplicates(spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: min([i, *c]) for i, c in enumerate(close)}
+
+
 def test_repeated_passages(docs, no_docs, texts):
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):
