@@ -125,7 +125,7 @@ def join_near_duplicates(
     Two texts are linked if the Jaccard similarity of their sets of word five-grams is at least
     ``similarity``; a class is what links connect, named by its smallest ``doc_id``. ``n_copies``
     documents have the same words as this one, itself included; they are one text here.
-    ``n_links`` counts the links that hold this one in its class; others within the class are left out.
+    ``n_links`` counts the other texts that this one is linked to.
     Documents without words, null or empty, are classes of their own.
 
     Every text has ``trees`` MinHash signatures, so short that texts of the wanted similarity
@@ -177,11 +177,11 @@ def join_near_duplicates(
         else:
             similar = similar_texts(pair.column("text").combine_chunks(), blocks, similarity)
         linked = similar.any(axis=1)
-        return pa.table({"a": nodes[linked], "b": nodes[linked_to(similar)][linked]})
+        return pa.table({"a": nodes[linked], "b": nodes[linked_to(similar)][linked], "n_links": similar.sum(axis=1)[linked]})
 
-    links = staged(members.groupBy("family", "low", "high").applyInArrow(compared, "a long, b long"), "links")
+    links = staged(members.groupBy("family", "low", "high").applyInArrow(compared, "a long, b long, n_links long"), "links")
     classes = connected_components(links)
-    ends = links.filter("a <> b").select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    ends = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     named = texts.select("node", "digest", "check", "n_copies").join(classes, "node", "left").join(ends, "node", "left")
     return signatures.select("doc_id", "digest", "check", "empty").join(named, ["digest", "check"], "left").select(
         "doc_id",

@@ -84,6 +84,7 @@ def test_near_duplicates_in_a_large_family(spark):
     close = [[j for j, b in enumerate(sets) if j != i and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
     found = join_near_duplicates(spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: min([i, *c]) for i, c in enumerate(close)}
+    assert {r.doc_id: r.n_links for r in found} == {i: len(c) for i, c in enumerate(close)}
 
 
 def test_repeated_passages(docs, no_docs, texts):
