@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,37 @@ from pyspark.sql import functions as F
 from kiln.llm.staging import corpus_table, staged
 from kiln.llm.words import ngram_hashes, slices, split_words
 
-#: Word positions that each seed compares; the others may differ. Together they find every
-#: passage of 15 words in which any two words were replaced.
-SEEDS = [(0, 3, 4, 6, 7, 8, 9), (0, 1, 2, 3, 6, 7, 9), (0, 1, 2, 4, 6, 8, 9)]
-SPAN = 10
+#: Word positions that each seed compares; the others may differ. Every passage of 13 words or more
+#: of which at least 0.8 are equal holds one of them. It is enough that this is so for 2 replaced words in 13,
+#: 3 in 15, 4 in 20 and 5 in 25: any other such passage has a part of one of these kinds.
+SEEDS = [
+    (0, 1, 2, 4, 5, 7, 8), (0, 1, 2, 5, 9, 10, 11), (0, 1, 3, 6, 7, 8, 9),
+    (0, 1, 2, 4, 6, 11, 12), (0, 1, 3, 7, 8, 10, 11), (0, 1, 3, 7, 9, 11, 12),
+]
+
+
+def replaceable(n_words: int, similarity: float) -> int:
+    """How many of so many words may differ."""
+    return int(n_words * (1 - similarity) + 1e-9)
+
+
+def passage_seeds(min_words: int, similarity: float) -> list[tuple[int, ...]]:
+    """Seeds of which every passage of ``min_words`` or more holds one.
+
+    For shorter or less similar passages than ``SEEDS`` are made for, that is the longest run of
+    equal words that none of them lacks.
+    """
+    if min_words >= 13 and similarity >= 0.8:
+        return SEEDS
+    sizes = [(n, replaceable(n, similarity)) for n in range(min_words, 2 * min_words)]
+    return [tuple(range(max(1, min(-(-(n - k) // (k + 1)) for n, k in sizes))))]
+
+
+def item_seeds(n_words: int, similarity: float) -> list[tuple[int, ...]]:
+    """Seeds of a whole item: its words in groups, less as many groups as words may differ."""
+    k = replaceable(n_words, similarity)
+    groups = np.array_split(np.arange(n_words), min(k + 2, n_words)) if k else [np.arange(n_words)]
+    return [tuple(int(i) for g in kept for i in g) for kept in combinations(groups, max(1, len(groups) - k))]
 
 
 @dataclass
@@ -26,34 +54,34 @@ class SeedIndex:
 
     words: np.ndarray
     starts: np.ndarray
+    seeds: list[tuple[int, ...]]
     keys: list[np.ndarray]
     places: list[np.ndarray]
     marks: list[np.ndarray]
 
     @classmethod
-    def build(cls, texts: pa.Array) -> SeedIndex:
-        """Index the items. Those shorter than a seed are matched as a whole."""
+    def build(cls, texts: pa.Array, min_words: int, similarity: float) -> SeedIndex:
+        """Index the items. Those of fewer than ``min_words`` are matched as a whole."""
         found = split_words(texts)
         words, starts = found.hashes(), found.starts
-        owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        sizes = np.diff(starts)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        wanted = [(seed, 0) for seed in passage_seeds(min_words, similarity)]
+        wanted += [(seed, n) for n in np.unique(sizes) if 0 < n < min_words for seed in item_seeds(n, similarity)]
         keys, places, marks = [], [], []
-        short = [n for n in np.unique(np.diff(starts)) if 0 < n < SPAN]
-        for seed in SEEDS + [tuple(range(n)) for n in short]:
+        for seed, size in wanted:
             hashes = ngram_hashes(words, seed)
             at = np.arange(len(hashes))
-            inside = owner[at] == owner[at + seed[-1]] if len(at) else np.empty(0, bool)
-            if len(seed) == seed[-1] + 1:
-                inside &= np.diff(starts)[owner[at]] == len(seed)
+            if size:
+                inside = (sizes[owner[at]] == size) & (at == starts[owner[at]])
+            else:
+                inside = (sizes[owner[at]] >= min_words) & (owner[at] == owner[at + seed[-1]])
             order = np.argsort(hashes[inside], kind="stable")
             keys.append(hashes[inside][order])
             places.append(at[inside][order])
             marks.append(np.zeros(1 << 20, bool))
             marks[-1][keys[-1] >> np.uint64(44)] = True
-        return cls(words, starts, keys, places, marks)
-
-    def seeds(self) -> list[tuple[int, ...]]:
-        short = [n for n in np.unique(np.diff(self.starts)) if 0 < n < SPAN]
-        return SEEDS + [tuple(range(n)) for n in short]
+        return cls(words, starts, [seed for seed, _ in wanted], keys, places, marks)
 
 
 def longest_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int]:
@@ -72,7 +100,7 @@ def find_overlaps(index: SeedIndex, texts: pa.Array, min_words: int, similarity:
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     item_of = np.repeat(np.arange(len(index.starts) - 1), np.diff(index.starts))
     aligned = [np.empty((0, 3), np.int64)]
-    for seed, keys, places, marks in zip(index.seeds(), index.keys, index.places, index.marks):
+    for seed, keys, places, marks in zip(index.seeds, index.keys, index.places, index.marks):
         hashes = ngram_hashes(words, seed)
         at = np.nonzero(marks[hashes >> np.uint64(44)])[0]
         low, high = np.searchsorted(keys, hashes[at], "left"), np.searchsorted(keys, hashes[at], "right")
@@ -119,7 +147,7 @@ def find_benchmark_passages(
     def scan(block: int) -> DataFrame:
         own = items.filter(F.pmod(F.xxhash64("item_id", "item"), F.lit(n_blocks)) == block).toArrow().combine_chunks()
         ids, texts = (pa.array(own.column(c).to_pylist(), own.schema.field(c).type) for c in ("item_id", "item"))
-        sent = docs.sparkSession.sparkContext.broadcast((vars(SeedIndex.build(texts)), ids))
+        sent = docs.sparkSession.sparkContext.broadcast((vars(SeedIndex.build(texts, min_words, similarity)), ids))
 
         def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts, names = sent.value

@@ -4,13 +4,15 @@ import hashlib
 import os
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from kiln.llm import rans
-from kiln.llm.decontamination import find_benchmark_passages
+from kiln.llm.decontamination import SEEDS, SeedIndex, find_benchmark_passages, find_overlaps
 from kiln.llm.exact_copies import find_exact_copies
 from kiln.llm.extraction import extract_main_text, main_text
 from kiln.llm.licences import find_licences, train_licences
@@ -117,6 +119,28 @@ def test_benchmark_passages(spark, docs, no_docs):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_words, n_replaced", [(13, 2), (15, 3), (20, 4), (25, 5)])
+def test_every_allowed_replacement_leaves_a_seed(n_words, n_replaced):
+    replaced = (1 << np.array(list(combinations(range(n_words), n_replaced)))).sum(axis=1)
+    hit = np.zeros(len(replaced), bool)
+    for seed in SEEDS:
+        for start in range(n_words - seed[-1]):
+            hit |= replaced & sum(1 << (start + i) for i in seed) == 0
+    assert hit.all()
+
+
+@pytest.mark.parametrize("min_words, similarity, sizes", [(13, 0.8, range(1, 16)), (8, 0.7, range(6, 11))])
+def test_passages_with_replaced_words(min_words, similarity, sizes):
+    for n in sizes:
+        words = WORDS[:n]
+        most = next(k for k in range(n, -1, -1) if n - k >= similarity * n - 1e-9)
+        changed = [["other" if i in out else w for i, w in enumerate(words)] for out in combinations(range(n), most)]
+        index = SeedIndex.build(pa.array([" ".join(words)]), min_words, similarity)
+        texts = pa.array([" ".join(["before", *c, "after"]) for c in changed])
+        found = {text: (words, equal) for text, _, _, words, equal in find_overlaps(index, texts, min_words, similarity)}
+        assert len(found) == len(changed) and all(equal <= n - most for _, equal in found.values())
+
+
 def test_mixing(spark, docs, no_docs):
     plan = plan_mix(docs).collect()
     size = sum(r.size for r in plan)
