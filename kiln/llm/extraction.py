@@ -14,7 +14,7 @@ from kiln.llm.staging import corpus_table
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*+>""", re.S
 )
-NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "math", "title", "object", "canvas"}
@@ -29,7 +29,7 @@ BLOCKS = {
 } | AROUND
 #: Elements that end an open element of the same kind when they begin.
 REPEATED = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
-#: Words in class, id and role attributes that mark what surrounds an article.
+#: Words in class, id and role attributes that often mark what surrounds an article.
 HINTS = {
     "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus",
@@ -40,28 +40,36 @@ HINTS = {
 }
 
 
-def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
+#: What a text counts in an element with such a word, and the points that it must still earn to stay:
+#: as many as a plain paragraph of 100 characters.
+HINTED, LEAST_POINTS = 0.25, 2
+SURROUNDS, MAY_SURROUND = 2, 1
+
+
+def _doubt(tag: str, attributes: str, in_article: bool) -> int:
+    """``SURROUNDS`` if the element is hidden or only surrounds articles, ``MAY_SURROUND`` if its names hint at that, else 0."""
     if tag in AROUND or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    for name, value in NAMES.findall(attributes):
+        return SURROUNDS
+    if not attributes:
+        return 0
+    doubt = 0
+    for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-                return True
-        elif not HINTS.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
-    return False
+            return SURROUNDS
+        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
+            return SURROUNDS
+        if name in ("class", "role") or (name == "id" and not re.fullmatch("h[1-6]", tag)):
+            if tag in BLOCKS and tag not in ("html", "body", "main") and not HINTS.isdisjoint(re.split(r"[^a-z0-9]+", value)):
+                doubt = MAY_SURROUND
+    return doubt
 
 
 class _Page:
     """A page's block elements as a tree, and its text blocks in page order."""
 
     def __init__(self, source: str):
-        self.parents, self.tags = [-1], ["root"]
+        self.parents, self.tags, self.doubts = [-1], ["root"], [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.open: list[tuple[int, str, bool]] = [(0, "root", False)]
         self.parts: list[str] = []
@@ -117,7 +125,8 @@ class _Page:
         else:
             inside = self.open[-1][2]
             in_article = any(t in ("article", "main") for _, t, _ in self.open)
-            drop = inside or _unwanted(tag, attributes, in_article)
+            doubt = _doubt(tag, attributes, in_article)
+            drop = inside or (tag not in BLOCKS and doubt == SURROUNDS)
             if tag not in BLOCKS and drop == inside:
                 return
             if tag in BLOCKS:
@@ -127,11 +136,48 @@ class _Page:
                 self._end_block()
                 self.parents.append(self.open[-1][0])
                 self.tags.append(tag)
+                self.doubts.append(doubt)
                 self.open.append((len(self.tags) - 1, tag, drop))
             else:
                 self.open.append((self.open[-1][0], tag, drop))
 
 
+def _points(text: str, in_links: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+
+
+def _weights(page: _Page) -> list[float]:
+    """What the text of each element counts: 0 if it is dropped, less than 1 if its names hint at that.
+
+    Doubts don't hold against an element with the article or, unless it is hidden or made to
+    surround articles, with most of the page's text; a form may surround a whole page.
+    """
+    length, points = [0] * len(page.tags), [0.0] * len(page.tags)
+    for node, text, in_links in page.blocks:
+        earned = _points(text, in_links)
+        while node >= 0:
+            length[node] += len(text)
+            points[node] += earned
+            node = page.parents[node]
+    doubted = [False] * len(page.tags)
+    for node, parent in enumerate(page.parents):
+        doubted[node] = page.doubts[node] > 0 or (parent >= 0 and doubted[parent])
+    articles = [n for n, tag in enumerate(page.tags) if tag in ("article", "main") and length[n]]
+    holds = set()
+    node = max(articles, key=lambda n: (not doubted[n], length[n]), default=-1)
+    while node >= 0:
+        holds.add(node)
+        node = page.parents[node]
+    weights = [1.0] * len(page.tags)
+    for node, parent in enumerate(page.parents):
+        doubt, weight = page.doubts[node], 1.0
+        most = 2 * length[node] > length[0] and (doubt == MAY_SURROUND or page.tags[node] in ("form", "fieldset"))
+        if doubt and node not in holds and not most:
+            weight = HINTED if doubt == MAY_SURROUND and HINTED * points[node] >= LEAST_POINTS else 0.0
+        weights[node] = weight * (weights[parent] if parent >= 0 else 1.0)
+    return weights
+
+
 def main_text(source: str | None) -> str:
     """The article of a page: its blocks in page order, joined by single spaces.
 
@@ -139,15 +185,18 @@ def main_text(source: str | None) -> str:
     and passes them on to the elements around it: all to its container, half to the next one,
     then a third and so on. The container with most points holds the article; an enclosing
     ``article`` or ``main`` element counts as a whole. Siblings of the container stay if they
-    earned a fifth of its points or are running text. Null, empty and textless pages give "".
+    earned a fifth of its points or are running text. Elements that surround articles are left out,
+    and those whose names hint at that count less. Null, empty and textless pages give "".
     """
     if not source:
         return ""
     page = _Page(source)
+    weights = _weights(page)
+    blocks = [block for block in page.blocks if weights[block[0]]]
     points = [0.0] * len(page.tags)
     length, linked = [0] * len(page.tags), [0] * len(page.tags)
-    for node, text, in_links in page.blocks:
-        score = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+    for node, text, in_links in blocks:
+        score = _points(text, in_links) * weights[node]
         container = node if page.tags[node] in ("div", "article", "section", "main", "body", "root") else page.parents[node]
         share = 1
         while container >= 0:
@@ -157,7 +206,7 @@ def main_text(source: str | None) -> str:
             length[node] += len(text)
             linked[node] += in_links
             node = page.parents[node]
-    if not page.blocks:
+    if not blocks:
         return ""
     best = max(range(len(points)), key=lambda n: points[n] * (1 - linked[n] / max(length[n], 1)))
     node = best
@@ -176,7 +225,7 @@ def main_text(source: str | None) -> str:
     inside = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):
         inside[node] = node in kept or (parent >= 0 and inside[parent])
-    return " ".join(text for node, text, _ in page.blocks if inside[node] or node == around)
+    return " ".join(text for node, text, _ in blocks if inside[node] or node == around)
 
 
 def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:

@@ -218,6 +218,11 @@ def test_url_verdicts(spark):
     ("<nav>Menu</nav><article><h1>Title</h1><p>One<br>two,<p><b>th</b>ree</article><footer>End</footer>", "Title One two, three"),
     ("<div class='sidebar'>Side</div><div><p>Body text, long enough.</p></div><div id=comments><p>Bad, bad</p></div>", "Body text, long enough."),
     ("<script>var a='<p>no</p>'</script><p>yes</p>", "yes"),
+    ("<nav>Menu</nav><div class='layout has-sidebar'><article><p>Body</p></article><div class=sidebar>Side</div></div>", "Body"),
+    ("<form id=aspnet><nav>Menu</nav><div><p>Body text, long enough.</p></div></form>", "Body text, long enough."),
+    ("<article><h2 id='related-work'>Work</h2><p title='hidden valley'>One</p><h2 id=search>Search</h2><p hidden>Two</p></article>", "Work One Search"),
+    ("<article><p>One</p><section id='related-work'>" + "<p>Many, many, words</p>" * 3 + "</section><div class=ad>Buy</div></article>", "One" + " Many, many, words" * 3),
+    ("<nav>Only a menu</nav>", ""),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
