@@ -48,12 +48,13 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def mine_block_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.8, max_terms: int = 3
+    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.8, max_terms: int = 3, min_pages: int = 10
 ) -> DataFrame:
     """Token combinations that mean "block": ``terms, rarest, confidence``.
 
     ``labelled`` has ``tokens`` and a boolean ``blocked``. FP-growth finds the combinations
-    frequent together with the block label. A rule stays if enough of the URLs with its tokens
+    frequent together with the block label. A single token needs only ``min_pages`` blocked URLs,
+    however large the table is. A rule stays if enough of the URLs with its tokens
     are blocked, and if no single one of its tokens is already a rule. ``rarest`` is the least
     frequent token, under which the rule is indexed. Without blocked rows there are no rules.
     """
@@ -69,7 +70,10 @@ def mine_block_rules(
     )
     single = rules.filter(F.size("terms") == 1).select(F.col("terms")[0].alias("term"), F.lit(True).alias("single"))
     counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("term"), "freq")
-    return (
+    pages = labelled.select(F.explode("tokens").alias("rarest"), F.col("blocked").cast("int").alias("blocked"))
+    rare = pages.groupBy("rarest").agg(F.sum("blocked").alias("n_blocked"), F.avg("blocked").alias("confidence"))
+    rare = rare.filter((F.col("n_blocked") >= min_pages) & (F.col("confidence") >= min_confidence))
+    combined = (
         rules.withColumn("term", F.explode("terms"))
         .join(counts, "term")
         .join(single, "term", "left")
@@ -78,13 +82,14 @@ def mine_block_rules(
         .filter((F.size("terms") == 1) | F.col("covered").isNull())
         .drop("covered")
     )
+    return combined.unionByName(rare.select(F.array("rarest").alias("terms"), "confidence", "rarest")).dropDuplicates(["terms"])
 
 
 def judge_urls(urls: DataFrame, key: str = "page_id", url: str = "url", rules: Mapping[str, str] = SITE_RULES) -> DataFrame:
     """``key, host, path, rule, verdict`` for every row.
 
-    The longest fitting site rule decides. Where none fits, the URL is blocked if it has all
-    tokens of a mined rule, else allowed. Null URLs and those without ``://`` have empty host and
+    The longest fitting site rule decides. Where none fits, the URL is blocked if it is labelled so
+    or has all tokens of a mined rule, else allowed. Null URLs and those without ``://`` have empty host and
     path and are allowed. Rules are mined from all rows, labelled blocked if the host name has
     one of :data:`UNWANTED_HOST_WORDS`; mining extends those labels to what occurs with them.
 
@@ -121,7 +126,7 @@ def judge_urls(urls: DataFrame, key: str = "page_id", url: str = "url", rules: M
             "host",
             "path",
             "rule",
-            F.coalesce(stated, "mined", F.lit("allow")).alias("verdict"),
+            F.coalesce(stated, F.when(unwanted, F.lit("block")), "mined", F.lit("allow")).alias("verdict"),
         )
     )
 

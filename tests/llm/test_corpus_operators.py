@@ -213,6 +213,14 @@ def test_url_verdicts(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
+def test_rare_unwanted_hosts_in_a_large_table(spark):
+    # Made-up hosts: one labelled page, and a word that occurs almost only on labelled ones.
+    urls = ["http://my-pills.example.org/1", "http://royal-club.example.org/1"] + [f"http://royal-casino.example.org/{i}" for i in range(12)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    others = spark.range(100, 20_000).selectExpr("id AS page_id", "concat('http://site.example.org/', id) AS url")
+    assert {r.page_id for r in judge_urls(pages.unionAll(others)).filter("verdict = 'block'").collect()} == set(range(14))
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav>Menu</nav><article><h1>Title</h1><p>One<br>two,<p><b>th</b>ree</article><footer>End</footer>", "Title One two, three"),
