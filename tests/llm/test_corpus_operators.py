@@ -79,7 +79,7 @@ def test_near_duplicates_in_a_large_family(spark):
     for _ in range(300):
         pages.append(template[:240] + prose(40).split())
     for i in range(0, 60, 2):
-        pages[i + 1] = pages[i][:-4] + prose(4).split()
+        pages[i + 1] = pages[i][:-27] + prose(27).split()
     for i in range(60, 66):
         pages[i] = pages[60][:-1] + [f"page{i}"]
     sets = [{tuple(p[j : j + 5]) for j in range(len(p) - 4)} for p in pages]
