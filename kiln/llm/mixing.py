@@ -122,13 +122,15 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     whole = F.floor(F.col("taken") / F.col("words")).cast("int")
     part = (F.col("taken") % F.col("words")).cast("int")
     copies = F.concat(F.array_repeat(F.lit(-1), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    pieces = F.regexp_extract_all(F.col("text"), F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
-    cut = F.when(F.col("copy") < 0, F.col("text")).otherwise(F.array_join(F.slice(pieces, 1, F.greatest(F.col("copy"), F.lit(0))), ""))
+    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
+    cut = F.when(F.col("copy") < 0, F.col("doc.text")).otherwise(F.array_join(F.slice(pieces, 1, F.greatest(F.col("copy"), F.lit(0))), ""))
+    # Inside a struct, columns of any name stay apart from those of the plan.
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("planned")))
+        docs.select(F.struct("*").alias("doc"))
+        .join(taken, F.col("doc.doc_id").eqNullSafe(F.col("planned")))
         .withColumn("copy", F.explode(copies))
-        .withColumn("text", cut)
-        .select(*docs.columns)
+        .select(F.col("doc").withField("text", cut).alias("doc"))
+        .select("doc.*")
     )
 
 

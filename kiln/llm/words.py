@@ -76,3 +76,19 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iter
         end = max(start + 1, int(np.searchsorted(sizes, base + max_bytes, side="right")))
         yield batch.slice(start, end - start)
         start = end
+
+
+def split_chunks(texts: pa.Array) -> Words:
+    """What ASCII white space separates in each text, exactly as written; null counts as empty."""
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    encoded = lists.flatten().dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    starts = lists.offsets.to_numpy().astype(np.int64)
+    starts = starts - starts[0]
+    blank = pc.index(encoded.dictionary, "").as_py()
+    if blank >= 0:
+        # White space at either end of a text leaves an empty piece.
+        keep = codes != blank
+        starts = np.concatenate([[0], np.cumsum(keep)])[starts]
+        codes = codes[keep]
+    return Words(codes, starts, encoded.dictionary)
