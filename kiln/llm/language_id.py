@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.staging import corpus_table
@@ -145,11 +145,13 @@ def train_language_id(
     languages only; texts are looked up for the drawn ids alone. Languages without a letter in
     the drawn windows can't be learned. Without usable documents the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     known = docs.select("doc_id", "lang").filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    # Uniform in [0, 1), so times the size of a language it is about the row's place in a random order of it.
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(2.0**53)
     drawn = (
-        known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= max_documents)
-        .orderBy("place", "lang").limit(max_documents).select(F.col("doc_id").alias("drawn")).distinct()
+        known.join(known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")), "lang")
+        .select(F.col("doc_id").alias("drawn"), "lang", (chance * F.col("size")).alias("place"))
+        .filter(F.col("place") < max_documents).orderBy("place", "drawn").limit(max_documents).select("drawn").distinct()
     )
     body = F.encode("text", "UTF-8")
     room = F.greatest(F.octet_length("text") - length + 1, F.lit(1))

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +23,11 @@ def _starts(keys: np.ndarray) -> np.ndarray:
 
 
 def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
-    """``lang, chunk, found, n_docs, docs``: how often white-space chunks occur, counted per document.
+    """``lang, chunk, places, counts, n_docs, docs``: how often white-space chunks occur, counted per document.
 
-    Counts are summed over blocks of documents, so a chunk has a row per block. ``found`` holds its
-    occurrences ``n`` by ``source``. ``docs`` numbers the documents of chunks that fewer than ``min_docs`` of the
-    block hold, and is empty for others.
+    Counts are summed over blocks of documents, so a chunk has a row per block. ``counts`` holds its
+    occurrences by source, and ``places`` the numbers of these sources. ``docs`` numbers the documents of
+    chunks that fewer than ``min_docs`` of the block hold, and is empty for others.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,11 +35,11 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", 24 << 20):
                 words, rows = split_chunks(part.column("text")), part.num_rows
-                lang, source = (part.column(c).dictionary_encode() for c in ("lang", "source"))
-                n_sources, n_distinct = max(len(source.dictionary), 1), max(len(words.distinct), 1)
+                lang, place = part.column("lang").dictionary_encode(), part.column("place").to_numpy()
+                n_sources, n_distinct = place.max(initial=0) + 1, max(len(words.distinct), 1)
                 owner = np.repeat(np.arange(rows), np.diff(words.starts))
                 key = lang.indices.to_numpy()[owner].astype(np.int64) * n_distinct + words.codes
-                key = (key * n_sources + source.indices.to_numpy()[owner]) * rows + owner
+                key = (key * n_sources + place[owner]) * rows + owner
                 key.sort()
                 in_doc = _starts(key)
                 by_source, doc = np.divmod(key[in_doc], rows)
@@ -51,25 +50,25 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
                 n_docs = np.diff(np.append(in_source[in_chunk], len(in_doc)))
                 few = n_docs < min_docs
                 of_lang, chunk = np.divmod(by_chunk[in_chunk], n_distinct)
-                found = pa.StructArray.from_arrays([source.dictionary.take(pa.array(of_source)), pa.array(times)], ["source", "n"])
-                found_ends = np.append(in_chunk, len(in_source)).astype(np.int32)
+                ends = pa.array(np.append(in_chunk, len(in_source)).astype(np.int32))
                 docs_ends = np.append(0, np.cumsum(np.where(few, n_docs, 0))).astype(np.int32)
                 yield pa.record_batch({
                     "lang": lang.dictionary.take(pa.array(of_lang)),
                     "chunk": words.distinct.take(pa.array(chunk)).cast(pa.string()),
-                    "found": pa.ListArray.from_arrays(pa.array(found_ends), found),
+                    "places": pa.ListArray.from_arrays(ends, pa.array(of_source.astype(np.int32))),
+                    "counts": pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
                     "n_docs": pa.array(n_docs),
                     "docs": pa.ListArray.from_arrays(pa.array(docs_ends), pa.array(next_row + doc[np.repeat(few, n_docs)])),
                 })
                 next_row += rows
 
-    return docs.select("lang", "source", "text").mapInArrow(
-        counted, "lang string, chunk string, found array<struct<source:string,n:long>>, n_docs long, docs array<long>"
+    return docs.select("lang", "place", "text").mapInArrow(
+        counted, "lang string, chunk string, places array<int>, counts array<int>, n_docs long, docs array<long>"
     )
 
 
 def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
-    """``lang, term, found``: occurrences ``n`` by ``source`` of the terms that at least ``min_docs`` documents of a language hold.
+    """``lang, term, found``: occurrences ``n`` by ``place`` of the source, of the terms that at least ``min_docs`` documents of a language hold.
 
     Each distinct chunk of a language is split into terms once. How many documents hold its chunks
     bounds the documents of a term from both sides, and mostly settles whether it is kept. The rest
@@ -88,14 +87,15 @@ def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
         .filter(F.col("most") >= min_docs).select("lang", "term", (F.col("least") < min_docs).alias("open"))
     )
     wanted = tokens.select("lang", "chunk", "term").join(possible, ["lang", "term"])
-    counts = F.transform("found", lambda s: F.struct(s["source"].alias("source"), s["n"].alias("n"), F.lit(None).cast("long").alias("doc")))
-    one_by_one = F.transform("docs", lambda d: F.struct(F.lit(None).cast("string").alias("source"), F.lit(0).cast("long").alias("n"), d.alias("doc")))
+    none = F.lit(None)
+    counts = F.zip_with("places", "counts", lambda p, n: F.struct(p.alias("place"), n.alias("n"), none.cast("long").alias("doc")))
+    one_by_one = F.transform("docs", lambda d: F.struct(none.cast("int").alias("place"), F.lit(0).alias("n"), d.alias("doc")))
     return (
         chunks.drop("n_docs").join(wanted, ["lang", "chunk"])
         .select("lang", "term", "open", F.inline(F.when(F.col("open"), F.concat(counts, one_by_one)).otherwise(counts)))
-        .groupBy("lang", "term", "open", "source", "doc").agg(F.sum("n").alias("n"))
+        .groupBy("lang", "term", "open", "place", "doc").agg(F.sum("n").alias("n"))
         .groupBy("lang", "term", "open")
-        .agg(F.collect_list(F.when(F.col("doc").isNull(), F.struct("source", "n"))).alias("found"), F.count("doc").alias("n_docs"))
+        .agg(F.collect_list(F.when(F.col("doc").isNull(), F.struct("place", "n"))).alias("found"), F.count("doc").alias("n_docs"))
         .filter(~F.col("open") | (F.col("n_docs") >= min_docs)).select("lang", "term", "found")
     )
 
@@ -127,8 +127,7 @@ def _compare(top: int):
                 sources, totals, n_terms = every.field("source"), every.field("total").to_numpy(), rows.column("n_terms")[0].as_py()
                 found, term = rows.column("found"), rows.column("term")
                 n = np.zeros((rows.num_rows, len(sources)), np.int64)
-                place = pc.index_in(found.flatten().field("source"), sources).to_numpy()
-                n[np.repeat(np.arange(len(n)), np.diff(found.offsets)), place] = found.flatten().field("n").to_numpy()
+                n[np.repeat(np.arange(len(n)), np.diff(found.offsets)), found.flatten().field("place").to_numpy()] = found.flatten().field("n").to_numpy()
                 p, q = share(n, totals, n_terms), share(n.sum(axis=1), totals.sum(), n_terms)
                 above = np.where((n > 0) & (p > q[:, None]), gap(p, q[:, None]), -1)
                 for i, source in enumerate(sources.to_pylist()):
@@ -153,11 +152,13 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataF
     every row is a document; other columns are ignored.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    terms = staged(count_terms(docs, min_docs), "terms")
-    totals = terms.select("lang", F.inline("found")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = staged(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").na.fill(0, ["total"]), "sources")
+    places = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    sources = staged(docs.select("lang", "source").distinct().withColumn("place", places), "sources")
+    terms = staged(count_terms(docs.join(sources, ["lang", "source"]), min_docs), "terms")
+    totals = terms.select("lang", F.inline("found")).groupBy("lang", "place").agg(F.sum("n").alias("total"))
     per_lang = (
-        sources.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources"))
+        sources.join(totals, ["lang", "place"], "left").na.fill(0, ["total"])
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "source", "total"))).alias("sources"))
         .join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms")), "lang")
     )
     gaps = terms.join(per_lang, "lang").mapInArrow(_compare(top), "lang string, source string, part string, item string, value long")
