@@ -7,6 +7,11 @@ rescan it many times.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -41,6 +46,13 @@ def random_forest(num_trees: int = 50, seed: int = 42, max_depth: int = 5, featu
     )
 
 
+def fit_side_by_side(estimators: Mapping[str, Estimator], train: DataFrame) -> dict[str, Model]:
+    """Fit several estimators on one table at the same time, so that each fills the gaps between the others' small jobs."""
+    with ThreadPoolExecutor(max(1, len(estimators))) as pool:
+        fits = {name: pool.submit(inheritable_thread_target(train.sparkSession)(e.fit), train) for name, e in estimators.items()}
+        return {name: fit.result() for name, fit in fits.items()}
+
+
 def predict_tabular(model, df: DataFrame, positive: int = 1) -> DataFrame:
     """Adds ``prediction`` and ``probability`` (of class ``positive``) as plain doubles."""
     scored = model.transform(df)

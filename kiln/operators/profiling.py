@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.functions.text import is_plain_number
+from kiln.operators.splits import global_rank
+
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row: ``n_rows`` (every stored row) and ``n_columns`` (top-level columns)."""
@@ -69,15 +72,36 @@ def value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequency and rank of each valid value per column, most frequent first.
 
-    Ties in frequency rank by value ascending, so ranks run 1..k without gaps.
-    The ranking window holds one column's distinct values, which suits
-    categorical columns.
+    Ties in frequency rank by value ascending, so ranks run 1..k without gaps. Values are ranked in
+    sampled ranges, so a column whose values are all different is spread over many tasks.
     """
-    freq = value_frequencies(df, cols)
-    w = Window.partitionBy("column_name").orderBy(
-        F.col("n").desc(), F.col("value_num").asc(), F.col("value_text").asc()
+    order = ["column_name", F.col("n").desc(), "value_num", "value_text"]
+    ranked = global_rank(value_frequencies(df, cols), order, "_rank")
+    first = ranked.groupBy("column_name").agg(F.min("_rank").alias("_first"))
+    return ranked.join(F.broadcast(first), "column_name").withColumn("rank", (F.col("_rank") - F.col("_first") + 1).cast("int")).drop("_rank", "_first")
+
+
+def infer_types(fields: DataFrame) -> DataFrame:
+    """The narrowest type that fits each column of text: ``column_name, position, data_type, n_missing, n_text``.
+
+    Types are tried in the order int, bigint, double, string. Null is missing and fits any type; a column without
+    values is a string. ``n_text`` counts the values that are not plain decimal numbers.
+    """
+    whole = lambda c, kind: c.rlike(r"^[+-]?[0-9]+\z") & c.try_cast(kind).isNotNull()
+    columns = [F.col(f"`{c}`") for c in fields.columns]
+    counts = fields.agg(*[
+        F.struct(
+            F.lit(name).alias("column_name"), F.lit(i).alias("position"), F.count(c).alias("n"),
+            F.count_if(c.isNull()).alias("n_missing"), F.count_if(~is_plain_number(c)).alias("n_text"),
+            F.count_if(whole(c, "int")).alias("n_int"), F.count_if(whole(c, "bigint")).alias("n_bigint"),
+        ).alias(f"c{i}")
+        for i, (name, c) in enumerate(zip(fields.columns, columns))
+    ]).select(F.inline(F.array(*[f"c{i}" for i in range(len(columns))])))
+    kind = (
+        F.when((F.col("n") == 0) | (F.col("n_text") > 0), "string").when(F.col("n_int") == F.col("n"), "int")
+        .when(F.col("n_bigint") == F.col("n"), "bigint").otherwise("double")
     )
-    return freq.withColumn("rank", F.row_number().over(w).cast("int"))
+    return counts.select("column_name", "position", kind.alias("data_type"), "n_missing", "n_text")
 
 
 def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -3,9 +3,9 @@
 Membership is a function of each row's key and a seed (``kiln.functions.hashing``),
 so it does not move when the input is repartitioned, reordered or retried.
 Exact sizes and batch numbers need a global rank; it is computed without a
-global sort: rows fall into ``n_buckets`` ranges of their hash, bucket sizes
-(``n_buckets`` numbers) give each bucket's offset, and rows are ranked inside
-their own bucket only.
+global sort: rows fall into ranges of their hash, as many as the row count asks for,
+the sizes of the ranges give each one's offset, and rows are ranked inside
+their own range only. Further epochs permute the rank by a key instead of sorting anew.
 """
 
 from __future__ import annotations
@@ -41,20 +41,21 @@ def hash_rank(
     u: Column,
     key: str,
     partition_by: Sequence[str] = (),
-    n_buckets: int = 256,
+    rows_per_bucket: int = 250_000,
     col: str = "rank",
 ) -> DataFrame:
     """Rank from 0 of every row by ``(u, key)`` within ``partition_by`` groups.
 
-    ``u`` must lie in [0, 1). Rows are bucketed by ``floor(u * n_buckets)``; the
-    bucket sizes are a table of at most ``groups * n_buckets`` rows, which is
-    broadcast; each row's rank is its bucket offset plus its rank inside the
-    bucket. No task ever holds more than one bucket of one group.
+    ``u`` must lie in [0, 1). It is cut into equal buckets of about ``rows_per_bucket`` rows of the
+    whole table. Each row's rank is its bucket's offset plus its rank inside the bucket, so no task
+    ever holds more than one bucket of one group. The offsets, a few bytes per bucket and
+    group, are broadcast.
     """
     parts = list(partition_by)
-    b = df.withColumn("_u", u).withColumn(
-        "_bucket", F.least(F.floor(F.col("_u") * n_buckets), F.lit(n_buckets - 1)).cast("int")
-    )
+    buckets = df.agg(F.ceil(F.count(F.lit(1)) / rows_per_bucket).alias("_buckets"))
+    b = df.crossJoin(F.broadcast(buckets)).withColumn("_u", u).withColumn(
+        "_bucket", F.least(F.floor(F.col("_u") * F.col("_buckets")), F.col("_buckets") - 1).cast("long")
+    ).drop("_buckets")
     sizes = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
@@ -74,6 +75,36 @@ def hash_rank(
     )
 
 
+def permuted(rank: Column, n: Column, key: Column, rounds: int = 32) -> Column:
+    """The place of ``rank`` in a permutation of 0 to ``n - 1`` that ``key`` picks; no two ranks share a place.
+
+    Each round pairs every place with another one and swaps or keeps the pair by a hash of both
+    (the swap-or-not shuffle of Hoang, Morris and Rogaway, 2012). It takes one row at a time, so
+    a new order costs neither a sort nor a shuffle.
+    """
+
+    def swapped(place: Column, turn: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, turn), n) - place, n)
+        return F.when(F.xxhash64(turn, key, F.greatest(place, partner)) % 2 == 0, place).otherwise(partner)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), rank.cast("long"), swapped)
+
+
+def global_rank(df: DataFrame, order: Sequence[str | Column], col: str = "rank") -> DataFrame:
+    """Rank from 0 of every row in the given order, ties broken arbitrarily.
+
+    Rows are dealt to sampled ranges of the order and sorted inside each; a row's rank is its place
+    there plus the sizes of all earlier ranges. The ranges are written once, as sampling them again could move rows.
+    """
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.checkpoint(eager=True).withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    inside = F.col("_place") - F.shiftleft("_range", 33)
+    return placed.join(F.broadcast(offsets), "_range").withColumn(col, F.col("_offset") + inside).drop("_range", "_place", "_offset")
+
+
 def exact_split(
     df: DataFrame,
     key: str,
@@ -114,15 +145,24 @@ def assign_batches(
 ) -> DataFrame:
     """Shuffled mini-batches per epoch: ``(epoch, batch, position)`` for every row.
 
-    Each epoch orders rows by a hash of (seed, epoch, key); consecutive runs of
-    ``batch_size`` rows form batches, and the short last batch is kept.
+    Rows are ranked once by a hash of (seed, key). Each epoch permutes the ranks by its own key;
+    consecutive runs of ``batch_size`` places form batches, and the short last batch is kept.
     """
-    rows = df.withColumn("epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
-    u = uniform(F.concat(F.lit(f"{seed}/batches/"), F.col("epoch").cast("string")), key)
-    ranked = hash_rank(rows, u, key, partition_by=["epoch"], col="_rank")
-    return ranked.withColumn("batch", (F.col("_rank") / batch_size).cast("int")).withColumn(
-        "position", (F.col("_rank") % batch_size).cast("int")
-    ).drop("_rank")
+    ranked = hash_rank(df, uniform(f"{seed}/batches", key), key, col="_rank")
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    placed = (
+        ranked.crossJoin(F.broadcast(total))
+        .withColumn("epoch", F.explode(F.array(*[F.lit(int(e)) for e in epochs])))
+        .withColumn("_place", epoch_place("_rank", "_n", seed, F.col("epoch")))
+    )
+    return placed.withColumn("batch", F.floor(F.col("_place") / batch_size).cast("int")).withColumn(
+        "position", (F.col("_place") % batch_size).cast("int")
+    ).drop("_rank", "_n", "_place")
+
+
+def epoch_place(rank: str, n: str, seed: str | int, epoch: Column) -> Column:
+    """Place of a ranked row in the order of an epoch."""
+    return permuted(F.col(rank), F.col(n), F.xxhash64(F.lit(str(seed)), epoch.cast("long")))
 
 
 def time_split(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.arrays import argmax, cross_entropy, normalize_pixels as normalize_expr
-from kiln.operators.dedup import latest_rows
+from kiln.operators.dedup import latest_rows, latest_stored_rows
 from kiln.operators.images import random_hflip as hflip
 from kiln.operators.images import validate_images
 from kiln.operators.metrics import accuracy
@@ -31,19 +31,22 @@ BATCH_NORM_MODEL = 2
 # ---------------------------------------------------------------- shared steps
 
 
-def image_rows(spark: SparkSession, base: str) -> DataFrame:
-    """One row per image id."""
-    return latest_rows(read_garment_images(spark, base), ["image_id"], "ingested_at")
+def image_rows(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
+    """One row per image id, of one split if given."""
+    stored = read_garment_images(spark, base)
+    if split is not None:
+        stored = stored.filter(F.col("split") == split)
+    return latest_stored_rows(stored, ["image_id"], "ingested_at")
 
 
-def checked_images(spark: SparkSession, base: str) -> DataFrame:
+def checked_images(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
     """Every image with ``valid`` and the first failing rule as ``reason``."""
-    return validate_images(image_rows(spark, base))
+    return validate_images(image_rows(spark, base, split))
 
 
-def valid_images(spark: SparkSession, base: str) -> DataFrame:
+def valid_images(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
     """Images that pass every rule."""
-    return checked_images(spark, base).filter(F.col("valid")).drop("valid", "reason")
+    return checked_images(spark, base, split).filter(F.col("valid")).drop("valid", "reason")
 
 
 def image_flags(spark: SparkSession, base: str, split: str | None = None) -> DataFrame:
@@ -126,7 +129,7 @@ def normalize_pixels(spark: SparkSession, base: str) -> DataFrame:
 
 def random_hflip(spark: SparkSession, base: str) -> DataFrame:
     """Valid training images mirrored at random for epoch 1 (p = 0.5, seed 42)."""
-    train = valid_images(spark, base).filter(F.col("split") == "train")
+    train = valid_images(spark, base, "train")
     return hflip(train, epoch=1, p=0.5, seed=SEED).select("image_id", "flipped", "pixels")
 
 
@@ -154,14 +157,23 @@ def score_images_fixed_bn_mlp(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _both_models(spark: SparkSession, base: str) -> DataFrame:
-    return score_fixed(spark, base, TWO_LAYER_MODEL).withColumn("model_id", F.lit(TWO_LAYER_MODEL).cast("long")).unionByName(
-        score_fixed(spark, base, BATCH_NORM_MODEL).withColumn("model_id", F.lit(BATCH_NORM_MODEL).cast("long"))
-    )
+    """Logits of both stored networks per valid image, from one read of the images."""
+    images = valid_images(spark, base).withColumn("x", normalize_expr("pixels"))
+    weights = read_model_params(spark, base)
+    for model_id in (TWO_LAYER_MODEL, BATCH_NORM_MODEL):
+        params = to_arrays(weights, model_id)
+        images = images.withColumn(f"logits{model_id}", mlp_logits(spark, params, mlp_spec_from_params(params), "x"))
+    both = F.array(*[
+        F.struct(F.lit(m).cast("long").alias("model_id"), F.col(f"logits{m}").alias("logits"))
+        for m in (TWO_LAYER_MODEL, BATCH_NORM_MODEL)
+    ])
+    return images.select("image_id", "split", "label", F.inline(both))
 
 
 def fixed_mlp_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the two stored networks per split."""
-    acc = accuracy(_both_models(spark, base), "label", "predicted", ["model_id", "split"])
+    predicted = _both_models(spark, base).withColumn("predicted", argmax("logits"))
+    acc = accuracy(predicted, "label", "predicted", ["model_id", "split"])
     return acc.select("model_id", "split", F.col("n").alias("n_images"), "accuracy")
 
 

@@ -35,13 +35,15 @@ from kiln.operators.neural.training import (
     MLPConfig,
     MLPTrainer,
     PooledLSTMTrainer,
+    TrainState,
+    batch_bounds,
     evaluate_mlp,
     train_lstm_per_series,
 )
-from kiln.operators.splits import exact_split
+from kiln.operators.splits import exact_split, global_rank
 from kiln.operators.windows import window_coverage
 from kiln.plans import prices
-from kiln.plans.images import checked_images
+from kiln.plans.images import TWO_LAYER_MODEL, checked_images, valid_images, valid_train_ids
 from kiln.sources.checkpoints import (
     checkpoint_summary,
     epoch_dir,
@@ -49,8 +51,8 @@ from kiln.sources.checkpoints import (
     load_checkpoint,
     save_checkpoint,
 )
-from kiln.sources.tables import read_batch_losses, read_class_names
-from kiln.sources.weights import load_model, params_frame, to_arrays
+from kiln.sources.tables import read_batch_losses, read_class_names, read_model_params
+from kiln.sources.weights import load_model, params_frame, save_model, to_arrays
 from kiln.storage import new_output_dir, shared_root
 
 SEED = 42
@@ -73,14 +75,16 @@ def image_config(preset: str, n_in: int, height: int, width: int) -> MLPConfig:
 
 
 def _prepared_images(spark: SparkSession, base: str, run: str):
-    """Valid images (checkpointed) after writing the invalid ones to a quarantine table."""
+    """Valid images of the commonest size (checkpointed) after writing all others to a quarantine table."""
     shared_root(spark)
     checked = checked_images(spark, base).checkpoint(eager=True)
+    sizes = checked.filter("valid").groupBy("height", "width").count()
+    size = sizes.orderBy(F.col("count").desc(), "height", "width").first()
+    height, width = (int(size["height"]), int(size["width"])) if size else (28, 28)
+    other = F.col("valid") & ((F.col("height") != height) | (F.col("width") != width))
+    checked = checked.withColumn("reason", F.when(other, "size").otherwise(F.col("reason"))).withColumn("valid", F.col("reason").isNull())
     checked.filter(~F.col("valid")).write.parquet(run + "/quarantine")
-    valid = checked.filter(F.col("valid")).drop("valid", "reason")
-    size = valid.select("height", "width").limit(1).collect()
-    height, width = (int(size[0]["height"]), int(size[0]["width"])) if size else (28, 28)
-    return valid, height, width
+    return checked.filter(F.col("valid")).drop("valid", "reason"), height, width
 
 
 def _split_fit(train: DataFrame, preset: str) -> tuple[DataFrame, DataFrame | None]:
@@ -190,6 +194,27 @@ def image_training_checkpoint(spark: SparkSession, base: str) -> DataFrame:
     return checkpoint_summary(spark, run + "/checkpoint")
 
 
+def fine_tune_image_network(spark: SparkSession, base: str) -> DataFrame:
+    """One more epoch of plain mini-batch Adam for the stored two-hidden-layer network: the loss before each step.
+
+    Training images are taken by ascending id. The updated weights are saved as a table like the one
+    they came from.
+    """
+    run = new_output_dir(spark, "fine_tune_image_network")
+    params = to_arrays(read_model_params(spark, base), TWO_LAYER_MODEL)
+    cfg = MLPConfig(mlp_spec_from_params(params), lr=1e-3, epochs=1, seed=SEED)
+    ranked = global_rank(valid_train_ids(spark, base), ["image_id"], "place")
+    images = valid_images(spark, base, "train").select("image_id", "pixels", "label").join(ranked, "image_id")
+    trainer = MLPTrainer(spark, cfg)
+    rows, n, tasks = trainer.held(images)
+    tuned, _, losses = trainer.run_epoch(rows, n, tasks, TrainState(params, {}), 1)
+    save_model(params_frame(spark, tuned, TWO_LAYER_MODEL, "image_a"), run + "/weights")
+    steps = zip(batch_bounds(n, cfg.batch_size), losses)
+    return spark.createDataFrame(
+        [(i + 1, end - first, loss) for i, ((first, end), loss) in enumerate(steps)], "step long, n_rows int, loss double"
+    )
+
+
 def interrupted_epoch(spark: SparkSession, base: str, preset: str, epochs: int) -> int:
     """The epoch a logged run of ``preset`` was resumed at: its first superseded epoch.
 

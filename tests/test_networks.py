@@ -103,20 +103,32 @@ def _toy_images(spark, n, seed=0):
 def test_mlp_trains_on_spark_and_resumes_exactly(spark, tmp_path):
     data = _toy_images(spark, 300)
     cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4, dropout=0.1), lr=1e-2, epochs=4, batch_size=32, height=4, width=4)
-    full = MLPTrainer(spark, cfg, n_shards=1).fit(data)
+    full = MLPTrainer(spark, cfg).fit(data)
     assert full.history[-1]["train_loss"] < full.history[0]["train_loss"]
-    half = MLPTrainer(spark, cfg, n_shards=1).fit(data, stop_after=2)
+    half = MLPTrainer(spark, cfg).fit(data, stop_after=2)
     path = f"{spark.conf.get('spark.checkpoint.dir')}/resume-test"
     save_checkpoint(spark, path, half, "toy")
-    resumed = MLPTrainer(spark, cfg, n_shards=1).fit(data, state=load_checkpoint(spark, path))
+    resumed = MLPTrainer(spark, cfg).fit(data, state=load_checkpoint(spark, path))
     for k in full.params:
         assert np.allclose(full.params[k], resumed.params[k], atol=1e-6)
 
 
-def test_sharded_training_learns(spark):
+@pytest.mark.parametrize("batch_norm", [False, True])
+def test_the_number_of_tasks_changes_nothing(spark, batch_norm):
+    data = _toy_images(spark, 101, seed=4)
+    cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4, dropout=0.2, batch_norm=batch_norm), lr=1e-2, epochs=2, batch_size=20,
+                    flip_fit=True, height=4, width=4)
+    one = MLPTrainer(spark, cfg).fit(data)
+    several = MLPTrainer(spark, cfg, rows_per_task=30).fit(data.repartition(7))
+    for name, values in one.params.items():
+        assert np.allclose(values, several.params[name], atol=1e-9)
+    assert [h["train_loss"] for h in one.history] == pytest.approx([h["train_loss"] for h in several.history])
+
+
+def test_training_on_several_tasks_learns(spark):
     data = _toy_images(spark, 400, seed=1)
     cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4), lr=1e-2, epochs=5, batch_size=32, height=4, width=4)
-    state = MLPTrainer(spark, cfg, n_shards=3).fit(data)
+    state = MLPTrainer(spark, cfg, rows_per_task=150).fit(data)
     x = np.array([r["pixels"] for r in data.collect()], dtype=float)
     y = np.array([r["label"] for r in data.collect()])
     z = mlp.predict_logits(state.params, (x / 255 - 0.5) / 0.5, cfg.spec)
@@ -155,14 +167,13 @@ def test_shards_average_by_rows(spark):
     assert (params["w"][0], opt["step"][0], losses, n) == (7.0, 9.0, [0.0, 1.0], 4)
 
 
-def test_resumed_run_keeps_its_shards_and_equals_an_uninterrupted_one(spark):
+def test_resumed_run_on_several_tasks_equals_an_uninterrupted_one(spark):
     data = _toy_images(spark, 120, seed=2)
     cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4, dropout=0.1), lr=1e-2, epochs=3, batch_size=16, height=4, width=4)
-    full = MLPTrainer(spark, cfg, n_shards=3).fit(data)
+    full = MLPTrainer(spark, cfg, rows_per_task=40).fit(data)
     path = new_output_dir(spark, "test-resume")
-    save_checkpoint(spark, path, MLPTrainer(spark, cfg, n_shards=3).fit(data, stop_after=1), "toy")
-    resumed = MLPTrainer(spark, cfg).fit(data, state=load_checkpoint(spark, path))
-    assert resumed.n_shards == 3
+    save_checkpoint(spark, path, MLPTrainer(spark, cfg, rows_per_task=40).fit(data, stop_after=1), "toy")
+    resumed = MLPTrainer(spark, cfg, rows_per_task=40).fit(data, state=load_checkpoint(spark, path))
     for name, values in full.params.items():
         assert np.array_equal(values, resumed.params[name])
 

@@ -3,17 +3,27 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.cleaning import impute_median, impute_mode, normalize_nulls
-from kiln.operators.dedup import latest_rows
+from kiln.operators.dedup import latest_rows, latest_stored_rows
 from kiln.operators.features import bucketize, category_index_table, category_indexer, minmax_inverse, minmax_scale, minmax_stats
 from kiln.operators.metrics import best_epoch, early_stop_epoch, epoch_history
-from kiln.operators.profiling import column_modes, column_quantiles, iqr_outliers, value_counts
-from kiln.operators.splits import assign_batches, exact_split, hash_rank, random_split, time_split
+from kiln.operators.profiling import column_modes, column_quantiles, infer_types, iqr_outliers, value_counts
+from kiln.operators.splits import (
+    assign_batches,
+    exact_split,
+    global_rank,
+    hash_rank,
+    permuted,
+    random_split,
+    time_split,
+)
 from kiln.operators.windows import lookback_windows, tail_rows
 from kiln.functions.hashing import uniform
+from kiln.storage import new_output_dir
 
 
 def test_latest_rows_keeps_greatest_version(spark):
@@ -124,7 +134,7 @@ def test_tail_rows(spark):
 
 def test_hash_rank_equals_brute_force(spark):
     df = spark.range(3000).select(F.col("id").alias("key"))
-    ranked = hash_rank(df, uniform("s", "key"), "key", n_buckets=16)
+    ranked = hash_rank(df, uniform("s", "key"), "key", rows_per_bucket=200)
     got = {r["key"]: r["rank"] for r in ranked.collect()}
     u = {r["key"]: r["u"] for r in df.select("key", uniform("s", "key").alias("u")).collect()}
     expected = {k: i for i, k in enumerate(sorted(u, key=lambda k: (u[k], k)))}
@@ -156,6 +166,47 @@ def test_batches_cover_each_epoch_once(spark):
     assert first != second
 
 
+def test_places_of_an_epoch_are_a_permutation(spark):
+    for n in (1, 2, 63, 1000):
+        place = lambda key: permuted(F.col("id"), F.lit(n), F.lit(key).cast("long"))
+        rows = spark.range(n).select(place(1).alias("a"), place(2).alias("b")).collect()
+        assert sorted(r["a"] for r in rows) == sorted(r["b"] for r in rows) == list(range(n))
+    moved = np.array([(i, r["a"], r["b"]) for i, r in enumerate(rows)])
+    assert np.abs(np.corrcoef(moved.T) - np.eye(3)).max() < 0.15
+
+
+def test_a_further_epoch_needs_no_sort(spark):
+    df = spark.range(100).select(F.col("id").alias("image_id"))
+    plans = [assign_batches(df, "image_id", 8, epochs)._jdf.queryExecution().sparkPlan().toString() for epochs in ([1], [1, 2, 3])]
+    assert plans[0].count("Exchange") == plans[1].count("Exchange") and plans[0].count("Window") == plans[1].count("Window")
+
+
+def test_global_rank_equals_sorting(spark):
+    df = spark.range(5000).select((F.col("id") % 700).alias("a"), F.xxhash64("id").alias("b")).repartition(6)
+    ranked = {r["rank"]: (r["a"], r["b"]) for r in global_rank(df, [F.col("a").desc(), "b"]).collect()}
+    assert [ranked[i] for i in range(5000)] == sorted(((r["a"], r["b"]) for r in df.collect()), key=lambda r: (-r[0], r[1]))
+    assert global_rank(df.limit(0), ["a"]).count() == 0
+
+
+def test_types_are_inferred_from_all_values(spark):
+    rows = [("1", "2147483648", "1e3", "3+", None, " 7", "-0"), ("+2", None, "-.5", "1", None, "8", "9223372036854775808")]
+    found = infer_types(spark.createDataFrame(rows, "a string, b string, c string, `d.x` string, e string, f string, g string").repartition(2))
+    kinds = ["int", "bigint", "double", "string", "string", "string", "double"]
+    counts = [(0, 0), (1, 0), (0, 0), (0, 1), (2, 0), (0, 1), (0, 0)]
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [
+        (c, i, kind, *n) for i, (c, kind, n) in enumerate(zip(["a", "b", "c", "d.x", "e", "f", "g"], kinds, counts))
+    ]
+
+
+def test_latest_stored_rows_moves_only_positions(spark):
+    path = new_output_dir(spark, "test-stored")
+    rows = [(i % 40, i // 40 % 3, [i] * 5) for i in range(200)]
+    spark.createDataFrame(rows, "key long, version int, wide array<int>").repartition(3).write.parquet(path)
+    kept = latest_stored_rows(spark.read.parquet(path), ["key"], "version")
+    assert sorted((r["key"], r["version"]) for r in kept.collect()) == [(k, 2) for k in range(40)]
+    assert "Exchange hash" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_random_split_share(spark):
     df = spark.range(20000).select(F.col("id").cast("string").alias("k"))
     s = random_split(df, "k", [0.8, 0.2], seed=42, names=["train", "test"])

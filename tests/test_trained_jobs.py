@@ -3,11 +3,14 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.plans import loan_models, loans, training
-from kiln.sources.tables import SCHEMAS
+from kiln.operators.neural import mlp
+from kiln.plans import images, loan_models, loans, training
+from kiln.sources.tables import SCHEMAS, read_model_params
+from kiln.sources.weights import to_arrays
 from kiln.storage import new_output_dir
 
 
@@ -67,3 +70,27 @@ def test_new_loans_are_scored_from_the_saved_run(spark, tables):
     assert alone and all(among[k] == v for k, v in alone.items())
     odd = few.withColumn("Property_Area", F.lit("somewhere new"))
     assert loan_models.score_applications(spark, run, odd).filter("probability IS NULL").count() == 0
+
+
+def test_fine_tuning_equals_a_plain_loop(spark, tables):
+    found = {r["step"]: (r["n_rows"], r["loss"]) for r in training.fine_tune_image_network(spark, tables).collect()}
+    rows = images.valid_images(spark, tables).filter("split = 'train'").orderBy("image_id").collect()
+    w = to_arrays(read_model_params(spark, tables), 1)
+    spec, first, second = mlp.MLPSpec(784, (128, 64)), {k: 0 for k in w}, {k: 0 for k in w}
+    assert sum(n for n, _ in found.values()) == len(rows) and len(found) == -(-len(rows) // 64)
+    for t in range(1, len(found) + 1):
+        batch = rows[64 * (t - 1) : 64 * t]
+        x, labels = np.array([r["pixels"] for r in batch]) / 127.5 - 1, np.array([r["label"] for r in batch])
+        logits, cache = mlp.forward(w, x, spec)
+        losses, slope = mlp.softmax_cross_entropy(logits, labels)
+        assert found[t] == (len(batch), pytest.approx(losses.mean(), rel=1e-9))
+        for k, g in mlp.backward(w, cache, slope, spec).items():
+            first[k], second[k] = 0.9 * first[k] + 0.1 * g, 0.999 * second[k] + 0.001 * g**2
+            w[k] = w[k] - 0.001 * (first[k] / (1 - 0.9**t)) / (np.sqrt(second[k] / (1 - 0.999**t)) + 1e-8)
+
+
+@pytest.mark.parametrize("job", [training.image_classification_a, training.image_classification_b, training.image_classification_c])
+def test_image_presets_tell_garments_apart(spark, tables, job):
+    (row,) = job(spark, tables).collect()
+    assert row["n_test"] == images.valid_images(spark, tables).filter("split = 'test'").count()
+    assert row["test_accuracy"] >= 0.8 and row["test_loss"] > 0
