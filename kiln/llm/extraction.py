@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from kiln.llm.staging import corpus_table
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)[^>]*+>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>""", re.S
 )
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]+))?""")
 
@@ -29,39 +30,48 @@ BLOCKS = {
 } | AROUND
 #: Elements that end an open element of the same kind when they begin.
 REPEATED = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
-#: Words in class, id and role attributes that often mark what surrounds an article.
+#: Words in class, id and role attributes that mark what surrounds an article.
+SIGNS = {
+    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "breadcrumb", "breadcrumbs", "comment",
+    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "navbar",
+    "navigation", "newsletter", "notice", "notification", "pagination", "popup", "replies", "sidebar", "sponsor", "sponsored",
+    "subscribe",
+}
+#: Words that often do, but also occur around parts of an article.
 HINTS = {
-    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus",
-    "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "notification", "overlay", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related",
-    "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget",
+    "banner", "discussion", "login", "menu", "modal", "nav", "overlay", "pager", "promo", "promotion", "recommended", "related", "reply",
+    "search", "share", "sharing", "signup", "social", "toolbar", "widget",
 }
+#: A name that begins so says what else is on the page, as in "has-sidebar".
+ELSEWHERE = {"has", "with", "no", "without", "hide", "show"}
 
-
-#: What a text counts in an element with such a word, and the points that it must still earn to stay:
+#: What a text counts in an element with a hint, and the points that it must still earn to stay:
 #: as many as a plain paragraph of 100 characters.
 HINTED, LEAST_POINTS = 0.25, 2
-SURROUNDS, MAY_SURROUND = 2, 1
+HIDDEN, SURROUNDS, MAY_SURROUND = 3, 2, 1
+
+#: Containers up to so many levels above a text receive points for it.
+REACH = 50
 
 
 def _doubt(tag: str, attributes: str, in_article: bool) -> int:
-    """``SURROUNDS`` if the element is hidden or only surrounds articles, ``MAY_SURROUND`` if its names hint at that, else 0."""
+    """How surely the element is not part of an article: hidden or made to surround one, named so, or with a hint at it."""
     if tag in AROUND or (tag == "header" and not in_article):
-        return SURROUNDS
+        return HIDDEN
     if not attributes:
         return 0
     doubt = 0
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return SURROUNDS
+            return HIDDEN
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return SURROUNDS
+            return HIDDEN
         if name in ("class", "role") or (name == "id" and not re.fullmatch("h[1-6]", tag)):
-            if tag in BLOCKS and tag not in ("html", "body", "main") and not HINTS.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-                doubt = MAY_SURROUND
+            if tag in BLOCKS and tag not in ("html", "body", "main"):
+                names = [re.split(r"[^a-z0-9]+", n) for n in value.split()]
+                words = {w for n in names if n[0] not in ELSEWHERE for w in n}
+                doubt = max(doubt, SURROUNDS if words & SIGNS else MAY_SURROUND if words & HINTS else 0)
     return doubt
 
 
@@ -71,7 +81,8 @@ class _Page:
     def __init__(self, source: str):
         self.parents, self.tags, self.doubts = [-1], ["root"], [0]
         self.blocks: list[tuple[int, str, int]] = []
-        self.open: list[tuple[int, str, bool]] = [(0, "root", False)]
+        self.open: list[tuple[int, str, bool, bool]] = [(0, "root", False, False)]
+        self.n_open: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = self.link = 0
         at = 0
@@ -102,9 +113,12 @@ class _Page:
         self.linked = 0
 
     def _close(self, tags: set[str], until: set[str] = frozenset()) -> None:
+        if not any(self.n_open[t] for t in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth][1] in tags:
                 self._end_block()
+                self.n_open.subtract(tag for _, tag, *_ in self.open[depth:])
                 del self.open[depth:]
                 return
             if self.open[depth][1] in until:
@@ -123,10 +137,9 @@ class _Page:
                 self._end_block()
             self._close({tag})
         else:
-            inside = self.open[-1][2]
-            in_article = any(t in ("article", "main") for _, t, _ in self.open)
+            inside, in_article = self.open[-1][2:]
             doubt = _doubt(tag, attributes, in_article)
-            drop = inside or (tag not in BLOCKS and doubt == SURROUNDS)
+            drop = inside or (tag not in BLOCKS and doubt == HIDDEN)
             if tag not in BLOCKS and drop == inside:
                 return
             if tag in BLOCKS:
@@ -137,28 +150,36 @@ class _Page:
                 self.parents.append(self.open[-1][0])
                 self.tags.append(tag)
                 self.doubts.append(doubt)
-                self.open.append((len(self.tags) - 1, tag, drop))
+                self.open.append((len(self.tags) - 1, tag, drop, in_article or tag in ("article", "main")))
             else:
-                self.open.append((self.open[-1][0], tag, drop))
+                self.open.append((self.open[-1][0], tag, drop, in_article))
+            self.n_open[tag] += 1
 
 
 def _points(text: str, in_links: int) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
 
 
+def _summed_up(page: _Page, own: list[float]) -> list[float]:
+    """Own values of each element plus those of all elements in it."""
+    total = list(own)
+    for node in range(len(total) - 1, 0, -1):
+        total[page.parents[node]] += total[node]
+    return total
+
+
 def _weights(page: _Page) -> list[float]:
     """What the text of each element counts: 0 if it is dropped, less than 1 if its names hint at that.
 
-    Doubts don't hold against an element with the article or, unless it is hidden or made to
-    surround articles, with most of the page's text; a form may surround a whole page.
+    Doubts don't hold against an element with the article. If too little text is left without the elements whose
+    names say that they surround articles, the article must be in one of them: then such names are
+    mere hints. A hint doesn't hold against most of the page's text; a form may surround a whole page.
     """
-    length, points = [0] * len(page.tags), [0.0] * len(page.tags)
+    own_length, own_points = [0] * len(page.tags), [0.0] * len(page.tags)
     for node, text, in_links in page.blocks:
-        earned = _points(text, in_links)
-        while node >= 0:
-            length[node] += len(text)
-            points[node] += earned
-            node = page.parents[node]
+        own_length[node] += len(text)
+        own_points[node] += _points(text, in_links)
+    length, points = _summed_up(page, own_length), _summed_up(page, own_points)
     doubted = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):
         doubted[node] = page.doubts[node] > 0 or (parent >= 0 and doubted[parent])
@@ -168,13 +189,16 @@ def _weights(page: _Page) -> list[float]:
     while node >= 0:
         holds.add(node)
         node = page.parents[node]
-    weights = [1.0] * len(page.tags)
-    for node, parent in enumerate(page.parents):
-        doubt, weight = page.doubts[node], 1.0
-        most = 2 * length[node] > length[0] and (doubt == MAY_SURROUND or page.tags[node] in ("form", "fieldset"))
-        if doubt and node not in holds and not most:
-            weight = HINTED if doubt == MAY_SURROUND and HINTED * points[node] >= LEAST_POINTS else 0.0
-        weights[node] = weight * (weights[parent] if parent >= 0 else 1.0)
+    for certain in (SURROUNDS, HIDDEN):
+        weights = [1.0] * len(page.tags)
+        for node, parent in enumerate(page.parents):
+            doubt, weight = page.doubts[node], 1.0
+            most = 2 * length[node] > length[0] and (doubt < certain or page.tags[node] in ("form", "fieldset"))
+            if doubt and node not in holds and not most:
+                weight = HINTED if doubt < certain and HINTED * points[node] >= LEAST_POINTS else 0.0
+            weights[node] = weight * (weights[parent] if parent >= 0 else 1.0)
+        if sum(w * p for w, p in zip(weights, own_points)) >= LEAST_POINTS or SURROUNDS not in page.doubts:
+            break
     return weights
 
 
@@ -194,20 +218,19 @@ def main_text(source: str | None) -> str:
     weights = _weights(page)
     blocks = [block for block in page.blocks if weights[block[0]]]
     points = [0.0] * len(page.tags)
-    length, linked = [0] * len(page.tags), [0] * len(page.tags)
+    own_length, own_linked = [0] * len(page.tags), [0] * len(page.tags)
     for node, text, in_links in blocks:
         score = _points(text, in_links) * weights[node]
         container = node if page.tags[node] in ("div", "article", "section", "main", "body", "root") else page.parents[node]
         share = 1
-        while container >= 0:
+        while container >= 0 and share <= REACH:
             points[container] += score / share
             container, share = page.parents[container], share + 1
-        while node >= 0:
-            length[node] += len(text)
-            linked[node] += in_links
-            node = page.parents[node]
+        own_length[node] += len(text)
+        own_linked[node] += in_links
     if not blocks:
         return ""
+    length, linked = _summed_up(page, own_length), _summed_up(page, own_linked)
     best = max(range(len(points)), key=lambda n: points[n] * (1 - linked[n] / max(length[n], 1)))
     node = best
     while node >= 0:

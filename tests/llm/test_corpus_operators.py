@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -236,6 +237,29 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("n", [1, 2, 8, 20, 60])
+@pytest.mark.parametrize("page", [
+    "<body><article>{article}{around}</article></body>", "<body><article>{article}<div>{around}</div></article></body>",
+    "<body><main><div>{article}</div>{around}</main></body>", "<body><div>{article}</div>{around}</body>",
+    "<body><div class='page with-comments'><div class=post>{article}</div>{around}</div></body>",
+])
+@pytest.mark.parametrize("name", ["id=comments", "class='post-comments open'", "class=sidebar", "id=cookie-notice", "class='reader comment'"])
+def test_what_surrounds_an_article_goes_however_long_it_is(n, page, name):
+    # Made-up article and comments.
+    article = [f"Paragraph {i} of the story, with some detail, and a little more to say." for i in range(5)]
+    around = "".join(f"<p>Remark {i}, from a reader, who has quite a lot to say about it all, and says it.</p>" for i in range(n))
+    source = page.format(article="".join(f"<p>{p}</p>" for p in article), around=f"<div {name}>{around}</div>")
+    assert main_text(source) == " ".join(article)
+
+
+def test_pages_that_are_hard_to_parse():
+    assert main_text("<p data-x=it's>One, two</p><p title='a > b'>three</p><p class=\"x>y\" id='z'>four</p>") == "One, two three four"
+    assert main_text("<div class=comments><p>Only, comments, here, and nothing else, at all.</p></div>") != ""
+    start = time.perf_counter()
+    assert main_text("<div>" * 20_000 + "<p>deep" * 2000) == " ".join(["deep"] * 2000)
+    assert time.perf_counter() - start < 10
+
+
 def test_extraction_keeps_rows(spark):
     pages = spark.createDataFrame([(1, "<p>é &#233;</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert {(r.page_id, r.text, r.n_chars) for r in extract_main_text(pages).collect()} == {(1, "é é", 3), (2, "", 0)}
