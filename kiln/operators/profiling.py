@@ -129,6 +129,23 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _exact_quantiles(df: DataFrame, cols: Sequence[str], probs: list[float]) -> DataFrame:
+    """The value at rank ``ceil(p * n)`` of each column's values, found among globally ranked rows."""
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)
+    ])).alias("v")).select("v.*").filter(F.col("value").isNotNull())
+    ranked = global_rank(values, ["_column", "value"], "_rank")
+    sizes = ranked.groupBy("_column").agg(F.count(F.lit(1)).alias("n_nonnull"), F.min("_rank").alias("_first"))
+    wanted = df.sparkSession.createDataFrame(
+        [(i, c, p) for i, c in enumerate(cols) for p in probs], "_column int, column_name string, p double"
+    ).join(F.broadcast(sizes), "_column", "left")
+    place = F.col("_first") + F.greatest(F.ceil(F.col("p") * F.col("n_nonnull")), F.lit(1)) - 1
+    found = ranked.join(F.broadcast(wanted.select(place.alias("_rank")).distinct()), "_rank").select("_rank", "value")
+    return wanted.withColumn("_rank", place).join(F.broadcast(found), "_rank", "left").select(
+        "column_name", "p", "value", F.coalesce("n_nonnull", F.lit(0)).cast("long").alias("n_nonnull")
+    )
+
+
 def column_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float], rel_error: float = 0.001
 ) -> DataFrame:
@@ -136,10 +153,12 @@ def column_quantiles(
 
     Values are observed values within ``rel_error * n`` ranks of the exact
     quantile (Greenwald-Khanna sketches merged across tasks), never interpolated.
-    With ``rel_error`` 0 they are exact, and the sketches hold every distinct value.
+    With ``rel_error`` 0 they are exact and come from sorted ranges of all values instead.
     """
-    accuracy = min(max(1, round(1.0 / rel_error)), 2**31 - 1) if rel_error else 2**31 - 1
     probs = [float(p) for p in probs]
+    if not rel_error:
+        return _exact_quantiles(df, cols, probs)
+    accuracy = min(max(1, round(1.0 / rel_error)), 2**31 - 1)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")

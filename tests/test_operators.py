@@ -261,3 +261,12 @@ def test_csv_and_report_round_trip(spark, tmp_path):
     write_report(accuracy_report_lines(df, order="model"), base + "/report")
     lines = [r.value for r in spark.read.text(base + "/report").collect()]
     assert lines == ["1. decision_tree: 81.2500%", "2. logistic_regression: 75.0000%"]
+
+
+def test_exact_quantiles_equal_sorting(spark):
+    values = [(float(v), None if v % 3 else v // 2, None) for v in np.random.default_rng(5).integers(-50, 50, 999).tolist()]
+    df = spark.createDataFrame(values, "a double, b long, c double").repartition(5)
+    for r in column_quantiles(df, ["a", "b", "c"], [0.0, 0.25, 0.5, 1.0], rel_error=0).collect():
+        own = sorted(v["abc".index(r["column_name"])] for v in values if v["abc".index(r["column_name"])] is not None)
+        assert r["n_nonnull"] == len(own)
+        assert r["value"] == (own[max(math.ceil(r["p"] * len(own)), 1) - 1] if own else None)
