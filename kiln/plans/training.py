@@ -18,11 +18,14 @@ pooled model for all.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln import __version__
 from kiln.functions.arrays import argmax, normalize_pixels
 from kiln.operators.dedup import latest_rows
 from kiln.operators.features import minmax_inverse
@@ -53,7 +56,7 @@ from kiln.sources.checkpoints import (
 )
 from kiln.sources.tables import read_batch_losses, read_class_names, read_model_params
 from kiln.sources.weights import load_model, params_frame, save_model, to_arrays
-from kiln.storage import new_output_dir, shared_root
+from kiln.storage import list_dirs, new_output_dir, path_exists, shared_root
 
 SEED = 42
 
@@ -310,17 +313,31 @@ def fit_price_forecasters(spark: SparkSession, base: str, run: str) -> None:
     _write_forecast_outputs(spark, run, forecasts, stats)
 
 
+def forecaster_run(spark: SparkSession, base: str) -> str:
+    """Folder of a complete training run on the stored prices: an earlier one on equal prices, or a new one.
+
+    Finished runs are listed in the shared folder under a digest of the series and the settings.
+    """
+    rows, cfg = prices.split_series(spark, base), LSTMConfig(seed=SEED)
+    n, digest = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    runs = f"{shared_root(spark)}/kiln/price_forecasters/{n}-{digest}-{zlib.crc32(repr((__version__, cfg)).encode())}"
+    for name in list_dirs(spark, runs):
+        if path_exists(spark, f"{runs}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{runs}/{name}").first()["run"]
+    run = new_output_dir(spark, "fit_price_forecasters")
+    fit_price_forecasters(spark, base, run)
+    spark.createDataFrame([(run,)], "run string").write.parquet(f"{runs}/{run.rsplit('/', 1)[1]}")
+    return run
+
+
 def price_forecast(spark: SparkSession, base: str) -> DataFrame:
     """One LSTM per ticker; dated one-step forecasts for validation and test windows."""
-    run = new_output_dir(spark, "price_forecast")
-    fit_price_forecasters(spark, base, run)
-    return spark.read.parquet(run + "/forecasts")
+    return spark.read.parquet(forecaster_run(spark, base) + "/forecasts")
 
 
 def price_forecast_rmse(spark: SparkSession, base: str) -> DataFrame:
     """Error of each ticker's forecaster in price units, next to repeating the last close."""
-    run = new_output_dir(spark, "price_forecast_rmse")
-    fit_price_forecasters(spark, base, run)
+    run = forecaster_run(spark, base)
     baseline = spark.read.parquet(run + "/baseline").select("ticker", "split", F.col("rmse").alias("baseline_rmse"))
     rmse = spark.read.parquet(run + "/rmse").select("ticker", "split", F.col("n").alias("n_windows"), "rmse")
     return rmse.join(baseline, ["ticker", "split"])
@@ -328,9 +345,7 @@ def price_forecast_rmse(spark: SparkSession, base: str) -> DataFrame:
 
 def price_forecast_history(spark: SparkSession, base: str) -> DataFrame:
     """Training and validation loss per epoch of each ticker's forecaster."""
-    run = new_output_dir(spark, "price_forecast_history")
-    fit_price_forecasters(spark, base, run)
-    return spark.read.parquet(run + "/history")
+    return spark.read.parquet(forecaster_run(spark, base) + "/history")
 
 
 def forecast_next(latest: DataFrame, weights: DataFrame) -> DataFrame:
@@ -352,13 +367,11 @@ def forecast_next(latest: DataFrame, weights: DataFrame) -> DataFrame:
 
 def next_close_forecast(spark: SparkSession, base: str) -> DataFrame:
     """The close after each ticker's last session, forecast by the ticker's own LSTM."""
-    run = new_output_dir(spark, "next_close_forecast")
-    fit_price_forecasters(spark, base, run)
-    return next_closes(spark, run)
+    return next_closes(spark, forecaster_run(spark, base))
 
 
 def next_closes(spark: SparkSession, run: str) -> DataFrame:
-    """Forecast each ticker's next close with the models saved in ``run``; the result is written there too.
+    """Forecast each ticker's next close with the models saved in ``run``, and write the result.
 
     Tickers without validation windows are left out: nothing chose their weights.
     """
@@ -367,8 +380,9 @@ def next_closes(spark: SparkSession, run: str) -> DataFrame:
     )
     scored = forecast_next(latest.join(validated.select("ticker").distinct(), "ticker", "left_semi"), weights)
     back = minmax_inverse(scored, stats, ["ticker"], "output", "predicted")
-    back.select("ticker", "last_date", "last_close", "predicted").write.parquet(run + "/next_closes")
-    return spark.read.parquet(run + "/next_closes")
+    out = new_output_dir(spark, "next_closes")
+    back.select("ticker", "last_date", "last_close", "predicted").write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def price_forecast_pooled(spark: SparkSession, base: str) -> DataFrame:

@@ -270,3 +270,11 @@ def test_exact_quantiles_equal_sorting(spark):
         own = sorted(v["abc".index(r["column_name"])] for v in values if v["abc".index(r["column_name"])] is not None)
         assert r["n_nonnull"] == len(own)
         assert r["value"] == (own[max(math.ceil(r["p"] * len(own)), 1) - 1] if own else None)
+
+
+def test_blocks_of_a_long_series_give_the_same_windows(spark):
+    rows = [(k, i, None if i % 17 == 5 else float(i * (k + 1)), i < 3) for k, n in ((0, 500), (1, 7), (2, 83)) for i in range(n)]
+    df = spark.createDataFrame([r for r in rows if r[2] is not None], "k int, day int, close double, is_context boolean")
+    whole = lookback_windows(df, ["k"], "day", "close", 6)
+    blocks = lookback_windows(df, ["k"], "day", "close", 6, block_rows=40)
+    assert blocks.columns == whole.columns and sorted(blocks.collect()) == sorted(whole.collect())

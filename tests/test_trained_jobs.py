@@ -20,10 +20,13 @@ def test_forecasters_report_errors_and_losses(spark):
     closes = {(t, d): 50 * k + 10 * math.sin(i / 4) for k, t in ((1, "AAA"), (2, "BBB")) for i, d in enumerate(days)}
     rows = spark.createDataFrame([(*key, close) for key, close in closes.items()], "ticker string, trade_date date, close double")
     rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["price_bars"].fields if f.name not in rows.columns]
-    base, run = new_output_dir(spark, "test-bars"), new_output_dir(spark, "test-forecasters")
+    base = new_output_dir(spark, "test-bars")
     rows.select("*", *rest).select(*SCHEMAS["price_bars"].names).write.parquet(base + "/price_bars.parquet")
 
-    training.fit_price_forecasters(spark, base, run)
+    run = training.forecaster_run(spark, base)
+    # Later jobs on the same prices use the finished run.
+    assert training.forecaster_run(spark, base) == run
+    assert all(run in f for f in training.price_forecast(spark, base).inputFiles())
     forecasts = spark.read.parquet(run + "/forecasts").collect()
     assert {(r["ticker"], r["target_date"]) for r in forecasts} == {k for k in closes if k[1].year > 2021}
     rmse = {(r["ticker"], r["split"]): r["rmse"] for r in spark.read.parquet(run + "/rmse").collect()}
