@@ -33,7 +33,7 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in slices(batch, "text", 24 << 20):
+            for part in slices(batch, "text", 32 << 20):
                 words, rows = split_chunks(part.column("text")), part.num_rows
                 lang, place = part.column("lang").dictionary_encode(), part.column("place").to_numpy()
                 n_sources, n_distinct = place.max(initial=0) + 1, max(len(words.distinct), 1)
@@ -67,6 +67,19 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
+def drop_absent(rows: DataFrame, others: DataFrame, keys: list[str], slots: int = 1 << 25) -> DataFrame:
+    """``rows`` without most of those whose keys ``others`` lack, so that a join of both shuffles less.
+
+    Keys of ``others`` are marked in a table of ``slots`` bits by their hash. It has at most one row per 64
+    bits, so it can be broadcast however large ``others`` is.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    marks = others.select(F.floor(slot / 64).alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_marks"))
+    marked = rows.withColumn("_word", F.floor(slot / 64)).join(F.broadcast(marks), "_word")
+    return marked.filter(F.col("_marks").bitwiseAND(bit) != 0).drop("_word", "_marks")
+
+
 def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang, term, found``: occurrences ``n`` by ``place`` of the source, of the terms that at least ``min_docs`` documents of a language hold.
 
@@ -74,24 +87,25 @@ def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     bounds the documents of a term from both sides, and mostly settles whether it is kept. The rest
     have only rare chunks; the documents of these are told apart one by one.
     """
-    chunks = staged(count_chunks(docs, min_docs), "chunks")
+    chunks = staged(count_chunks(docs, min_docs), "chunks", "zstd")
     in_chunk = F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))
     lower = F.translate("term", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = staged(
         chunks.groupBy("lang", "chunk").agg(F.sum("n_docs").alias("n_docs"))
         .select("lang", "chunk", "n_docs", F.explode(in_chunk).alias("term")).withColumn("term", lower),
         "tokens",
+        "zstd",
     )
     possible = (
         tokens.groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
         .filter(F.col("most") >= min_docs).select("lang", "term", (F.col("least") < min_docs).alias("open"))
     )
-    wanted = tokens.select("lang", "chunk", "term").join(possible, ["lang", "term"])
+    wanted = staged(tokens.select("lang", "chunk", "term").join(possible, ["lang", "term"]), "wanted", "zstd")
     none = F.lit(None)
     counts = F.zip_with("places", "counts", lambda p, n: F.struct(p.alias("place"), n.alias("n"), none.cast("long").alias("doc")))
     one_by_one = F.transform("docs", lambda d: F.struct(none.cast("int").alias("place"), F.lit(0).alias("n"), d.alias("doc")))
     return (
-        chunks.drop("n_docs").join(wanted, ["lang", "chunk"])
+        drop_absent(chunks.drop("n_docs"), wanted, ["lang", "chunk"]).join(wanted, ["lang", "chunk"])
         .select("lang", "term", "open", F.inline(F.when(F.col("open"), F.concat(counts, one_by_one)).otherwise(counts)))
         .groupBy("lang", "term", "open", "place", "doc").agg(F.sum("n").alias("n"))
         .groupBy("lang", "term", "open")
