@@ -67,17 +67,17 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
     )
 
 
-def drop_absent(rows: DataFrame, others: DataFrame, keys: list[str], slots: int = 1 << 25) -> DataFrame:
-    """``rows`` without most of those whose keys ``others`` lack, so that a join of both shuffles less.
+def mark_shared(rows: DataFrame, others: DataFrame, keys: list[str], name: str, slots: int = 1 << 25) -> DataFrame:
+    """Add column ``name``: true where ``others`` has the keys of the row, false for most rows where it lacks them.
 
     Keys of ``others`` are marked in a table of ``slots`` bits by their hash. It has at most one row per 64
-    bits, so it can be broadcast however large ``others`` is.
+    bits, so it can be broadcast however large ``others`` is. A join of both then has less to shuffle.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
     marks = others.select(F.floor(slot / 64).alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_marks"))
-    marked = rows.withColumn("_word", F.floor(slot / 64)).join(F.broadcast(marks), "_word")
-    return marked.filter(F.col("_marks").bitwiseAND(bit) != 0).drop("_word", "_marks")
+    marked = rows.withColumn("_word", F.floor(slot / 64)).join(F.broadcast(marks), "_word", "left")
+    return marked.withColumn(name, F.coalesce(F.col("_marks").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_marks")
 
 
 def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
@@ -101,11 +101,13 @@ def count_terms(docs: DataFrame, min_docs: int) -> DataFrame:
         .filter(F.col("most") >= min_docs).select("lang", "term", (F.col("least") < min_docs).alias("open"))
     )
     wanted = staged(tokens.select("lang", "chunk", "term").join(possible, ["lang", "term"]), "wanted", "zstd")
+    useful = mark_shared(chunks.drop("n_docs"), wanted, ["lang", "chunk"], "useful").filter("useful").drop("useful")
+    useful = mark_shared(useful, wanted.filter("open"), ["lang", "chunk"], "told").withColumn("docs", F.when(F.col("told"), F.col("docs")))
     none = F.lit(None)
     counts = F.zip_with("places", "counts", lambda p, n: F.struct(p.alias("place"), n.alias("n"), none.cast("long").alias("doc")))
     one_by_one = F.transform("docs", lambda d: F.struct(none.cast("int").alias("place"), F.lit(0).alias("n"), d.alias("doc")))
     return (
-        drop_absent(chunks.drop("n_docs"), wanted, ["lang", "chunk"]).join(wanted, ["lang", "chunk"])
+        useful.drop("told").join(wanted, ["lang", "chunk"])
         .select("lang", "term", "open", F.inline(F.when(F.col("open"), F.concat(counts, one_by_one)).otherwise(counts)))
         .groupBy("lang", "term", "open", "place", "doc").agg(F.sum("n").alias("n"))
         .groupBy("lang", "term", "open")
