@@ -23,8 +23,3 @@ def uniform(seed: str | int | Column, key: Column | str) -> Column:
     seed_col = seed if isinstance(seed, Column) else F.lit(str(seed))
     digest = F.md5(F.concat(seed_col.cast("string"), F.lit(":"), key.cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(_TWO_32)
-
-
-def purpose_seed(seed: int, purpose: str, epoch: int | None = None) -> str:
-    """Seed text that keeps independent random decisions independent."""
-    return f"{seed}/{purpose}" if epoch is None else f"{seed}/{purpose}/{epoch}"

@@ -17,11 +17,6 @@ from kiln.functions.text import NULL_TOKENS, clear_tokens, parse_double
 from kiln.operators.profiling import column_modes, column_quantiles
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep ``cols`` and drop rows where any of them is null or NaN."""
-    return df.select(*cols).dropna(how="any")
-
-
 def normalize_nulls(df: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Turn the exact ``tokens`` into null in every string column."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

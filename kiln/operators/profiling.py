@@ -227,8 +227,3 @@ def iqr_outliers(
         for i, f in enumerate(fences)
     ]
     return _unpivot(agg, structs)
-
-
-def split_counts(df: DataFrame, split_col: str = "split") -> DataFrame:
-    """Rows per split value."""
-    return df.groupBy(split_col).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -49,21 +49,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a report) through the Hadoop file system."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str:
-    """Read back a small text file written by :func:`write_text_file`."""
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
