@@ -177,7 +177,10 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataF
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "source", "total"))).alias("sources"))
         .join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms")), "lang")
     )
-    gaps = terms.join(per_lang, "lang").mapInArrow(_compare(top), "lang string, source string, part string, item string, value long")
+    # A language may have most of the terms: parts of it meet copies of its list of sources.
+    part = F.pmod(F.xxhash64("term"), F.lit(64))
+    copies = per_lang.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(63).cast("long"))))
+    gaps = terms.withColumn("part", part).join(copies, ["lang", "part"]).mapInArrow(_compare(top), "lang string, source string, part string, item string, value long")
     pairs = sources.select("lang", "source").join(sources.select("lang", F.col("source").alias("item")), "lang")
     values = (
         pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value")).unionAll(gaps)
