@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ SHINGLE = (0, 1, 2, 3, 4)
 #: A task compares two blocks of a family: families of over ``BLOCK`` texts are cut into up to eight
 #: blocks, and into more only where one would exceed ``MAX_BLOCK`` texts or ``MAX_SHINGLES`` shingles.
 BLOCK, MAX_BLOCK, MAX_SHINGLES = 128, 1024, 500_000
+#: Texts under one trie node are told apart by sketches if there are at most ``MAX_NODE`` of them.
+MAX_NODE = 4096
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,21 +46,23 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shingles, ends, digest
 
 
-def forest_keys(shingles: np.ndarray, ends: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """Per text and tree, a hash of the ``depth`` values of its MinHash signature."""
+def forest_keys(shingles: np.ndarray, ends: np.ndarray, trees: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and tree, the trie node that its MinHash signature leads to, and one byte of every signature value."""
     rng = np.random.default_rng(5)
     factors = rng.integers(0, 2**31, (trees, depth), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     masks = rng.integers(0, 2**32, (trees, depth), dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     keys = np.empty((len(ends) - 1, trees), np.uint64)
+    sketches = np.empty((len(ends) - 1, trees, depth), np.uint8)
     for tree in range(trees):
         prefix = np.full(len(ends) - 1, MIX[tree], np.uint64)
         for level in range(depth):
             lowest = np.minimum.reduceat((short ^ masks[tree, level]) * factors[tree, level], ends[:-1])
+            sketches[:, tree, level] = lowest & 255
             prefix = (prefix ^ lowest) * MIX[level + 1]
             prefix ^= prefix >> np.uint64(32)
         keys[:, tree] = prefix
-    return keys
+    return keys, sketches.reshape(len(keys), -1)
 
 
 def prefix_depth(similarity: float, recall: float, trees: int, max_depth: int) -> int:
@@ -68,6 +73,29 @@ def prefix_depth(similarity: float, recall: float, trees: int, max_depth: int) -
     return 1
 
 
+def joined_by_sketch(sketches: np.ndarray, keys: np.ndarray, least_equal: int) -> np.ndarray:
+    """For each row, the first one under its trie node that a chain of like sketches connects it with.
+
+    ``keys`` are sorted. Sketches are alike if at least ``least_equal`` of their bytes are.
+    Rows that are already connected are not compared.
+    """
+    first = np.arange(len(keys))
+    last = np.searchsorted(keys, keys, side="right")
+    rows, step = np.arange(len(keys)), 1
+    while len(rows := rows[rows + step < last[rows]]):
+        apart = rows[first[rows] != first[rows + step]]
+        for at in range(0, len(apart), 1 << 15):
+            a = apart[at : at + (1 << 15)]
+            a = a[np.count_nonzero(sketches[a] == sketches[a + step], axis=1) >= least_equal]
+            b = a + step
+            while (first[a] != first[b]).any():
+                np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+                while (first[first] != first).any():
+                    first = first[first]
+        step += 1
+    return first
+
+
 def similar_texts(texts: pa.Array, blocks: np.ndarray, similarity: float) -> np.ndarray:
     """Matrix that is true where two texts are similar enough.
 
@@ -118,7 +146,7 @@ def linked_to(similar: np.ndarray) -> np.ndarray:
 
 
 def join_near_duplicates(
-    docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999, trees: int = 24, max_depth: int = 8
+    docs: DataFrame, similarity: float = 0.8, recall: float = 0.9999, trees: int = 24, max_depth: int = 8, slack: float = 0.2
 ) -> DataFrame:
     """One row per document: ``doc_id, class_id, n_links, n_copies``.
 
@@ -128,9 +156,12 @@ def join_near_duplicates(
     ``n_links`` counts the other texts that this one is linked to.
     Documents without words, null or empty, are classes of their own.
 
-    Every text has ``trees`` MinHash signatures, so short that texts of the wanted similarity
-    share one with a chance of ``recall``. Texts that shared signatures connect are a family, and
-    within it every text is compared with every other on the whole texts, however large it is.
+    Every text has ``trees`` MinHash signatures, each a path in a trie. Paths are shortened until
+    texts of the wanted similarity end at one node with a chance of ``recall``. Texts that meet
+    there are connected if their signatures agree in a share of at least ``similarity - slack``,
+    which texts similar enough miss about once in 100,000 pairs; a node of more than
+    :data:`MAX_NODE` texts connects them all. What is connected is a family, and within it every
+    text is compared with every other on the whole texts, however large it is.
     Large families are cut into blocks, and each task compares two of them; it returns a row per
     text, not per pair.
     """
@@ -140,25 +171,50 @@ def join_near_duplicates(
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 shingles, ends, digest = shingle_sets(part.column("text"))
-                keys = pa.array(list(forest_keys(shingles, ends, trees, depth).view(np.int64)), pa.list_(pa.int64()))
+                keys, sketches = forest_keys(shingles, ends, trees, depth)
+                keys = pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
+                sketches = pa.array([s.tobytes() for s in sketches], pa.binary())
                 check = np.bitwise_xor.reduceat(shingles * MIX[2], ends[:-1]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(digest.view(np.int64)), pa.array(check), pa.array(digest == 0), pa.array(np.diff(ends)), keys],
-                    ["doc_id", "digest", "check", "empty", "size", "keys"],
+                    [part.column("doc_id"), pa.array(digest.view(np.int64)), pa.array(check), pa.array(digest == 0), pa.array(np.diff(ends)), keys, sketches],
+                    ["doc_id", "digest", "check", "empty", "size", "keys", "sketch"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, digest long, check long, empty boolean, size long, keys array<long>"
+    schema = "doc_id long, digest long, check long, empty boolean, size long, keys array<long>, sketch binary"
     signatures = staged(rows.mapInArrow(signed, schema), "signatures")
     texts = staged(
         signatures.filter("NOT empty").groupBy("digest", "check").agg(
-            F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in ("size", "keys")]
+            F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies"), *[F.first(c).alias(c) for c in ("size", "keys", "sketch")]
         ),
         "distinct-texts",
     )
     forest = texts.select("node", F.explode("keys").alias("key"))
-    least = forest.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    joined = connected_components(forest.join(least, "key").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    nodes = forest.groupBy("key").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n_texts")).filter("n_texts > 1")
+    met = staged(forest.join(nodes, "key"), "trie-nodes")
+
+    def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chain((b for b in batches if len(b)), [None]):
+            if batch is not None:
+                held.append(batch)
+            if not held:
+                return
+            table = pa.Table.from_batches(held)
+            keys = table.column("key").to_numpy()
+            # The texts of the last trie node may go on in the next batch.
+            whole = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1]))
+            held = table.slice(whole).to_batches()
+            if whole:
+                sketches = np.frombuffer(b"".join(table.column("sketch").slice(0, whole).to_pylist()), np.uint8).reshape(whole, -1)
+                first = joined_by_sketch(sketches, keys[:whole], int((similarity - slack) * trees * depth))
+                texts_met, linked = table.column("node").to_numpy()[:whole], first != np.arange(whole)
+                yield pa.RecordBatch.from_arrays([pa.array(texts_met[linked]), pa.array(texts_met[first[linked]])], ["a", "b"])
+
+    sketched = met.filter(F.col("n_texts") <= MAX_NODE).select("node", "key").join(texts.select("node", "sketch"), "node")
+    alike = sketched.repartition("key").sortWithinPartitions("key").mapInArrow(connected, "a long, b long")
+    crowded = met.filter(F.col("n_texts") > MAX_NODE).select(F.col("node").alias("a"), F.col("least").alias("b"))
+    joined = connected_components(staged(alike.unionAll(crowded), "alike"))
     families = joined.select("node", F.col("component").alias("family"))
     families = families.unionAll(families.select(F.col("family").alias("node"), "family").distinct()).join(texts.select("node", "size"), "node")
     n_blocks = F.greatest(
