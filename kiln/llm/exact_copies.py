@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiln.llm.staging import corpus_table, staged
 
 
-def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 1024) -> DataFrame:
+def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 1024, run_rows: int = 1000) -> DataFrame:
     """One row per document: the document that stays for its text, and how many share the text.
 
     Texts are equal when identical to the last character; null counts as empty. The largest
@@ -16,20 +16,25 @@ def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     to any other key. Result: ``doc_id, keep_id, group_size, kept, text_sha256``; other input
     columns are ignored.
 
-    Rows are range-partitioned by sampled splitters over the start of the text and a salt from
-    the key, then sorted by the whole text inside each partition, so equal texts lie next to
-    each other and the sort compares them in full. The salt spreads a text that many rows share
-    over up to ``salts`` runs. Only digests, keys and counts of the runs are shuffled afterwards
-    to join the runs of one text.
+    Rows are range-partitioned by sampled splitters over the start of the text and a hash of it,
+    then sorted by the whole text inside each partition, so equal texts lie next to each other
+    and are compared in full. Only texts that more than ``run_rows`` rows and more than one row
+    in 100,000 share are spread over up to ``salts`` runs, which their digests join again.
     """
-    rows = docs.select(
-        F.col(key).alias("doc_id"),
-        F.coalesce(F.col(text), F.lit("")).alias("body"),
-        F.pmod(F.xxhash64(key), F.lit(salts)).cast("int").alias("salt"),
-    ).withColumn("head", F.substring("body", 1, 64))
-    same = Window.partitionBy("head", "salt", "body")
+    hashed = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("body")).withColumn("hash", F.xxhash64("body"))
+    # At most 100,000 texts can be that frequent, which bounds the broadcast.
+    most = max(run_rows, docs.count() // 100_000)
+    frequent = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most).select("hash", F.lit(True).alias("frequent"))
+    rows = hashed.join(F.broadcast(frequent), "hash", "left").select(
+        "doc_id",
+        "body",
+        "hash",
+        F.substring("body", 1, 64).alias("head"),
+        F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id"), F.lit(salts))).otherwise(0).cast("int").alias("salt"),
+    )
+    same = Window.partitionBy("head", "hash", "salt", "body")
     runs = staged(
-        rows.repartitionByRange("head", "salt")
+        rows.repartitionByRange("head", "hash", "salt")
         .select(
             "doc_id",
             "salt",

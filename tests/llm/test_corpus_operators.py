@@ -56,9 +56,10 @@ def no_docs(docs):
     return docs.limit(0)
 
 
-def test_exact_copies(docs, no_docs, texts):
+@pytest.mark.parametrize("run_rows", [1, 1000])
+def test_exact_copies(docs, no_docs, texts, run_rows):
     groups = Counter(t or "" for t in texts.values())
-    for r in find_exact_copies(docs, salts=4).collect():
+    for r in find_exact_copies(docs, salts=4, run_rows=run_rows).collect():
         text = texts[r.doc_id] or ""
         keep = max(i for i, t in texts.items() if (t or "") == text)
         assert (r.keep_id, r.group_size, r.kept) == (keep, groups[text], r.doc_id == keep)
