@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from kiln.llm import rans
+from kiln.llm import near_duplicates, rans
 from kiln.llm.decontamination import SEEDS, SeedIndex, find_benchmark_passages, find_overlaps
 from kiln.llm.exact_copies import find_exact_copies
 from kiln.llm.extraction import extract_main_text, main_text
@@ -75,6 +75,19 @@ def test_near_duplicates(docs, no_docs):
     assert join_near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("max_node, batch_rows", [(4096, 3), (2, 10_000)])
+def test_near_duplicates_at_batch_borders_and_crowded_nodes(spark, monkeypatch, max_node, batch_rows):
+    monkeypatch.setattr(near_duplicates, "MAX_NODE", max_node)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        rows = [(10 * g + i, f"{text} end{i}") for g, text in enumerate(prose(100) for _ in range(6)) for i in range(5)]
+        found = join_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {(r.doc_id, r.class_id, r.n_links) for r in found} == {(i, i // 10 * 10, 4) for i, _ in rows}
+
+
 def test_near_duplicates_in_a_large_family(spark):
     # Made-up pages of one template, about 0.7 alike, with some that are closer to one other page.
     template, pages = prose(280).split(), []
