@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,6 +34,18 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
     "CC BY-SA": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -43,6 +55,11 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
@@ -58,7 +75,20 @@ NOTICES = {
     ],
     "all rights reserved": ["All rights reserved.", "Copyright by the author. All rights reserved."],
 }
-FAMILIES = ["none", *NOTICES]
+#: Wordings by which other licences are granted. ``*`` stands for any name.
+GRANTS = [
+    "Licensed under the * License.",
+    "Licensed under *.",
+    "Distributed under the * License, Version *.",
+    "This software is released under the terms of the * License.",
+    "This work is licensed under a * License.",
+    "This program and the accompanying materials are made available under the terms of the * License.",
+    "This file is subject to the terms and conditions of the * License.",
+    "You may use, copy and redistribute this * under the * License.",
+    "Permission to use, copy, modify and distribute this * is hereby granted, provided that the copyright notice appears in all copies.",
+    "SPDX-License-Identifier: *",
+]
+FAMILIES = ["none", *NOTICES, "unknown"]
 #: Log odds by which a paragraph of unknown words is taken for none rather than a given family.
 PRIOR = 5.0
 
@@ -115,56 +145,85 @@ class LicenceModel:
                 [sum(np.bincount(place[:, i], each[:, c], len(used)) for i in range(3)) for c in range(len(FAMILIES))], axis=1
             )
             self.weights[used] -= rate * (step + 1e-5 * self.weights[used])
-    
 
-def template_similarity(paragraph: str, family: int) -> float:
+
+def word_pairs(text: str) -> set:
+    """Neighbouring words, the first one with the start of the text; none across a ``*``."""
+    pairs = set()
+    for i, part in enumerate(text.split("*")):
+        words = split_words(pa.array([part])).hashes().tolist()
+        pairs |= set(zip(["^", *words], words) if i == 0 else zip(words, words[1:]))
+    return pairs
+
+
+TEMPLATES = {f: [word_pairs(n) for n in notices] for f, notices in [*NOTICES.items(), ("unknown", GRANTS)]}
+
+
+def template_similarity(paragraph: str, families: Iterable[str] = tuple(TEMPLATES)) -> float:
     """Largest share of a notice's word pairs, or of the paragraph's if it is shorter, that both have.
 
-    Less than three words never reach the full share.
+    Less than three words never reach the full share. For ``unknown``, notices are the :data:`GRANTS`.
     """
-    def pairs(text: str) -> set:
-        words = split_words(pa.array([text])).hashes().tolist()
-        return set(zip(["^", *words], words))
+    own, notices = word_pairs(paragraph.replace("*", " ")), [known for f in families for known in TEMPLATES[f]]
+    return max(len(own & known) / max(min(len(own), len(known)), 3) for known in notices)
 
-    own = pairs(paragraph)
-    shares = [len(own & known) / max(min(len(own), len(known)), 3) for known in map(pairs, NOTICES[FAMILIES[family]])]
-    return max(shares)
+
+def training_paragraphs(background: list[str], rng: np.random.Generator, families: Iterable[str] = NOTICES) -> tuple[list[str], list[int]]:
+    """Variants of notices with their families, and paragraphs that are none.
+
+    Variants lack some words. Grants of other licences get names drawn from the background.
+    Each background paragraph comes twice: as it is, and with words of notices strewn in,
+    so that such words count only in the order in which notices have them.
+    """
+    names = np.array([w for p in background for w in p.split()] or ["Some"])
+    known = [(n, FAMILIES.index(f)) for f in families for n in NOTICES[f]]
+    strewn = np.array([w for n in [*(n for n, _ in known), *GRANTS] for w in n.split() if "*" not in w])
+    texts, labels = [], []
+    for notice, family in known + [(n, FAMILIES.index("unknown")) for n in GRANTS for _ in range(3)]:
+        for _ in range(20):
+            words = [w for w in notice.split() if rng.random() > 0.08] or notice.split()
+            name = lambda: " ".join(rng.choice(names, rng.integers(1, 4))).title()
+            texts.append(" ".join(w.replace("*", name()) if "*" in w else w for w in words))
+            labels.append(family)
+    for paragraph in background:
+        words = paragraph.split()
+        for place in sorted(rng.integers(0, len(words) + 1, 1 + len(words) // 4), reverse=True):
+            words.insert(place, str(rng.choice(strewn)))
+        texts += [paragraph, " ".join(words)]
+        labels += [0, 0]
+    return texts, labels
 
 
-def train_licences(docs: DataFrame, sample_rows: int = 300, seed: int = 0) -> LicenceModel:
-    """Train on variants of the known notices against paragraphs of about ``sample_rows`` documents.
+def train_licences(docs: DataFrame, sample_rows: int = 300, seed: int = 0, families: Iterable[str] = NOTICES) -> LicenceModel:
+    """Train on variants of the notices of ``families`` against paragraphs of about ``sample_rows`` documents.
 
-    Variants lack some words. Paragraphs that resemble a notice are left out of the background.
-    A quarter of the background isn't trained on but sets ``cut``, so that what is found there by chance stays out.
+    Paragraphs that share a third of their word pairs with a notice are left out of the background.
+    A quarter of the background isn't trained on but sets ``cut``, which one in a hundred of its paragraphs exceeds.
     """
     rng = np.random.default_rng(seed)
     total = docs.count()
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample_rows / max(total, 1)))
     texts = docs.filter(drawn).select("doc_id", "text").toArrow().sort_by("doc_id")["text"].to_pylist()
-    marks = {w for notices in NOTICES.values() for n in notices for w in n.lower().split() if len(w) > 6}
-    background = [p for t in texts if t for p in t.split("\n") if marks.isdisjoint(p.lower().split()) and "reserved" not in p.lower()]
-    examples, families = [], []
-    for family, notices in enumerate(NOTICES.values(), 1):
-        for notice in notices:
-            words = notice.split()
-            for _ in range(20):
-                examples.append(" ".join(w for w in words if rng.random() > 0.08) or notice)
-                families.append(family)
+    background = [p for t in texts if t for p in t.split("\n") if template_similarity(p) < 0.35]
     kept = len(background) * 3 // 4
+    examples, labels = training_paragraphs(background[:kept], rng, families)
     model = LicenceModel()
-    model.fit(examples + background[:kept] + [""], np.array(families + [0] * (kept + 1)))
+    model.fit([*examples, ""], np.array([*labels, 0]))
     if background[kept:]:
-        chances = 1 - model.chances(*paragraph_grams(pa.array(background[kept:]), model.buckets))[:, 0]
-        model.cut = float(max(0.5, np.quantile(chances, 0.999)))
+        others, labels = training_paragraphs(background[kept:], rng, [])
+        others = [p for p, family in zip(others, labels) if family == 0]
+        chances = 1 - model.chances(*paragraph_grams(pa.array(others), model.buckets))[:, 0]
+        model.cut = float(max(0.5, np.quantile(chances, 0.99)))
     return model
 
 
-def find_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6, resembles: float = 0.35) -> DataFrame:
+def find_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6, resembles: float = 0.5) -> DataFrame:
     """One row per licence notice: ``doc_id, paragraph, family, probability, similarity, notice``.
 
-    Paragraphs are lines, numbered from 0. The classifier names the family; it is kept if the
-    paragraph shares at least ``confirm`` of its word pairs with a known notice of that family,
-    else the notice counts as ``unknown`` if it shares at least ``resembles``. Null and empty texts have no notices.
+    Paragraphs are lines, numbered from 0. The classifier tells notices from other paragraphs and
+    names the family, or ``unknown`` for other licences. A known family is kept if the paragraph shares at
+    least ``confirm`` of its word pairs with a notice of that family. Every other notice is ``unknown``,
+    and must share more than ``resembles`` with some notice or usual wording of a grant. Null and empty texts have no notices.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -180,10 +239,13 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6, re
                     continue
                 family = chances[hits, 1:].argmax(axis=1) + 1
                 notices = paragraphs.take(pa.array(hits))
-                similarity = np.array([template_similarity(p, f) for p, f in zip(notices.to_pylist(), family)])
-                hits, family, similarity = (a[similarity >= resembles] for a in (hits, family, similarity))
+                names, similarity = np.array(FAMILIES)[family], np.zeros(len(hits))
+                for i, paragraph in enumerate(notices.to_pylist()):
+                    similarity[i] = template_similarity(paragraph, [names[i]])
+                    if names[i] == "unknown" or similarity[i] < confirm:
+                        names[i], similarity[i] = "unknown", template_similarity(paragraph)
+                hits, names, similarity = (a[similarity > resembles] for a in (hits, names, similarity))
                 notices = paragraphs.take(pa.array(hits, pa.int64()))
-                names = [FAMILIES[f] if s >= confirm else "unknown" for f, s in zip(family, similarity)]
                 number = hits - np.searchsorted(owner, owner[hits])
                 yield pa.RecordBatch.from_arrays(
                     [

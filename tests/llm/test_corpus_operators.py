@@ -16,7 +16,7 @@ from kiln.llm import near_duplicates, rans
 from kiln.llm.decontamination import SEEDS, SeedIndex, find_benchmark_passages, find_overlaps
 from kiln.llm.exact_copies import find_exact_copies
 from kiln.llm.extraction import extract_main_text, main_text
-from kiln.llm.licences import find_licences, train_licences
+from kiln.llm.licences import NOTICES, find_licences, train_licences
 from kiln.llm.mixing import apply_mix, plan_mix
 from kiln.llm.near_duplicates import join_near_duplicates
 from kiln.llm.repeated_passages import remove_repeated_passages
@@ -216,6 +216,22 @@ def test_licences(spark, no_docs):
     assert find_licences(no_docs, train_licences(no_docs)).count() == 0
 
 
+def test_licences_without_a_known_notice(spark):
+    notices = [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ]
+    # Made-up sentences that use words of notices in other ways.
+    others = ["They were distributed under the bridge.", "The following software has a new version.", "This is the work of a free author.", "This."]
+    rows = list(enumerate(notices + others + [prose(40) for _ in range(60)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_licences(docs, families=[f for f in NOTICES if f != "MPL"])
+    assert {(r.doc_id, r.family) for r in find_licences(docs, model).collect()} == {(i, "unknown") for i in range(4)}
+
+
 def test_url_verdicts(spark):
     urls = ["http://A.net/x?q", "https://www.example.net/en/1", "http://example.com/de/", "http://b.org/fr/2#t", "http://b.net", None, "no url", "http://cheap-pills.shop.com/en/7"]
     rows = list(enumerate(urls + [f"http://site{i}.example.com/en/{i}" for i in range(40)]))
