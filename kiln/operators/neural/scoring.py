@@ -8,29 +8,36 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.operators.neural import lstm, mlp
 
+#: Images scored at a time.
 CHUNK = 256
 
 
-def _stack(series: pd.Series, width: int | None = None) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, width or 0))
+def _stack(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
+def score_batch(params: dict, spec: mlp.MLPSpec, inputs: pa.Array) -> pa.Array:
+    """Logits of an Arrow batch, read where Arrow holds it, a few rows at a time: memory stays near the batch's own size."""
+    x = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), spec.n_in)
+    z = [mlp.predict_logits(params, x[i:i + CHUNK], spec) for i in range(0, len(x), CHUNK)]
+    values = np.concatenate([np.empty((0, spec.n_out)), *z])
+    return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * spec.n_out, values.ravel())
+
+
 def mlp_logits(spark: SparkSession, params: dict, spec: mlp.MLPSpec, x: Column | str) -> Column:
     """Evaluation-mode logits (array<double>) of an MLP for an array<double> column."""
     bc = spark.sparkContext.broadcast({k: np.asarray(v, dtype=np.float64) for k, v in params.items()})
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def logits(col: pd.Series) -> pd.Series:
-        z = mlp.predict_logits(bc.value, _stack(col, spec.n_in), spec)
-        return pd.Series(list(z))
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def logits(col: pa.Array) -> pa.Array:
+        return score_batch(bc.value, spec, col)
 
     return logits(F.col(x) if isinstance(x, str) else x)
 
@@ -43,10 +50,7 @@ def lstm_output(spark: SparkSession, params: dict, spec: lstm.LSTMSpec, window:
     def output(col: pd.Series) -> pd.Series:
         if len(col) == 0:
             return pd.Series([], dtype="float64")
-        x = _stack(col)
-        # Chunks of a few hundred windows keep each step's arrays in cache.
-        parts = [lstm.predict(bc.value, x[i:i + CHUNK], spec) for i in range(0, len(x), CHUNK)]
-        return pd.Series(np.concatenate(parts))
+        return pd.Series(lstm.predict(bc.value, _stack(col), spec))
 
     return output(F.col(window) if isinstance(window, str) else window)
 

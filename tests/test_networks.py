@@ -1,14 +1,17 @@
 """Network code: gradient checks, training on Spark, checkpoints and resuming."""
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.neural import lstm, mlp
 from kiln.operators.neural.adam import Adam
+from kiln.operators.neural.scoring import score_batch
 from kiln.operators.neural.training import (
     SHARD_RESULT,
     LSTMConfig,
@@ -125,6 +128,36 @@ def test_the_number_of_tasks_changes_nothing(spark, batch_norm):
     assert [h["train_loss"] for h in one.history] == pytest.approx([h["train_loss"] for h in several.history])
 
 
+def test_tasks_take_the_same_steps_in_turn(spark):
+    # A last batch of one row joins the one before it, on whichever task that is.
+    data = _toy_images(spark, 121, seed=5)
+    cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4, dropout=0.2, batch_norm=True), lr=1e-2, epochs=1, batch_size=20, height=4, width=4)
+    one, several = (MLPTrainer(spark, cfg, rows_per_task=n).fit(data) for n in (200, 50))
+    assert one.history == several.history
+    assert all(np.array_equal(values, several.params[name]) for name, values in one.params.items())
+
+
+def test_scoring_holds_few_rows_besides_the_batch():
+    spec = mlp.MLPSpec(784, (256,), batch_norm=True)
+    params, x = mlp.init_params(spec, np.random.default_rng(0)), np.random.default_rng(1).random((4000, 784))
+    batch = pa.ListArray.from_arrays(np.arange(4001, dtype=np.int32) * 784, x.ravel())
+    tracemalloc.start()
+    found = score_batch(params, spec, batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 4
+    assert np.allclose(np.stack(found.to_numpy(zero_copy_only=False)), mlp.predict_logits(params, x, spec), atol=1e-12)
+    assert len(score_batch(params, spec, batch[:0])) == 0
+
+
+def test_forecasts_do_not_depend_on_the_windows_taken_at_a_time():
+    spec = lstm.LSTMSpec(hidden=6)
+    params, x = lstm.init_params(spec, np.random.default_rng(0)), np.random.default_rng(1).normal(size=(11, 7))
+    for rows in (1, 4, 11):
+        assert np.allclose(lstm.predict(params, x, spec, rows), lstm.forward(params, x, spec)[0], atol=1e-12)
+    assert len(lstm.predict(params, x[:0], spec)) == 0
+
+
 def test_training_on_several_tasks_learns(spark):
     data = _toy_images(spark, 400, seed=1)
     cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4), lr=1e-2, epochs=5, batch_size=32, height=4, width=4)
