@@ -74,6 +74,18 @@ def test_lstm_gradients():
     assert _numeric_check(loss, params, grads, rng) < 1e-5
 
 
+def test_lstm_gradients_of_wide_inputs_and_single_windows():
+    rng = np.random.default_rng(1)
+    spec = lstm.LSTMSpec(3, 5, 2, 0.0)
+    params = lstm.init_params(spec, rng)
+    for n in (1, 4):
+        x, t = rng.normal(size=(n, 6, 3)), rng.normal(size=n)
+        out, cache = lstm.forward(params, x, spec, keep_cache=True)
+        grads = lstm.backward(params, cache, 2 * (out - t) / n, spec)
+        assert {k: v.shape for k, v in grads.items()} == {k: v.shape for k, v in params.items()}
+        assert _numeric_check(lambda: float(((lstm.forward(params, x, spec)[0] - t) ** 2).mean()), params, grads, rng) < 1e-5
+
+
 def test_adam_first_step_moves_by_lr():
     p = {"w": np.array([1.0, -1.0])}
     Adam(0.1).step(p, {"w": np.array([0.5, -2.0])})

@@ -46,6 +46,14 @@ def test_forecasters_report_errors_and_losses(spark):
         assert abs(r["predicted"] - r["last_close"]) < 20
 
 
+def test_no_core_is_given_several_series_at_once(spark):
+    # 40 made-up series of 30 rows on a session of four cores.
+    rows = spark.range(1200).select(F.format_string("T%02d", F.col("id") % 40).alias("ticker"))
+    spread = training.series_per_task(rows, 40).groupBy(F.spark_partition_id()).agg(F.count_distinct("ticker").alias("n"))
+    found = [r["n"] for r in spread.collect()]
+    assert sum(found) == 40 and max(found) <= 3
+
+
 def test_feature_weights_of_loan_models(spark, tables):
     weights = {}
     for r in loan_models.explain_loan_models(spark, tables).collect():
