@@ -86,6 +86,15 @@ def test_lstm_gradients_of_wide_inputs_and_single_windows():
         assert _numeric_check(lambda: float(((lstm.forward(params, x, spec)[0] - t) ** 2).mean()), params, grads, rng) < 1e-5
 
 
+def test_adam_decay_counts_as_gradient():
+    p, plain = ({"w": np.array([1.0, -2.0])} for _ in range(2))
+    decayed, other = Adam(0.1, weight_decay=0.5), Adam(0.1)
+    for g in ([0.5, -2.0], [-0.1, 0.3]):
+        other.step(plain, {"w": np.array(g) + 0.5 * plain["w"]})
+        decayed.step(p, {"w": np.array(g)})
+    assert np.allclose(p["w"], plain["w"], atol=1e-12)
+
+
 def test_adam_first_step_moves_by_lr():
     p = {"w": np.array([1.0, -1.0])}
     Adam(0.1).step(p, {"w": np.array([0.5, -2.0])})
