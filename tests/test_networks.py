@@ -158,6 +158,18 @@ def test_tasks_take_the_same_steps_in_turn(spark):
     assert all(np.array_equal(values, several.params[name]) for name, values in one.params.items())
 
 
+def test_validation_images_are_scored_on_all_cores(spark):
+    data, seen = _toy_images(spark, 80, seed=6).coalesce(1), []
+    cfg = MLPConfig(mlp.MLPSpec(16, (8,), 4), lr=1e-2, epochs=1, height=4, width=4)
+
+    def spread(rows, epoch):
+        seen.append(rows.select(F.spark_partition_id()).distinct().count())
+        return rows
+
+    state = MLPTrainer(spark, cfg).fit(data, data, val_flip=spread)
+    assert seen == [spark.sparkContext.defaultParallelism] and state.best_epoch == 1
+
+
 def test_scoring_holds_few_rows_besides_the_batch():
     spec = mlp.MLPSpec(784, (256,), batch_norm=True)
     params, x = mlp.init_params(spec, np.random.default_rng(0)), np.random.default_rng(1).random((4000, 784))
