@@ -21,7 +21,7 @@ from kiln.llm.mixing import apply_mix, plan_mix
 from kiln.llm.near_duplicates import join_near_duplicates
 from kiln.llm.repeated_passages import remove_repeated_passages
 from kiln.llm.token_files import default_tokenizer_file, read_token_files, write_token_files
-from kiln.llm.toxicity import toxicity_of_documents, toxicity_score, train_toxicity
+from kiln.llm.toxicity import ToxicityModel, tokenize, toxicity_of_documents, toxicity_score, train_toxicity
 from kiln.llm.url_rules import judge_urls
 from kiln.storage import new_output_dir
 
@@ -207,6 +207,18 @@ def test_toxicity_without_labels(spark, docs):
     assert all(r[0] < 0.5 for r in docs.select(toxicity_score(model, docs.text)).collect())
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Each made-up document repeats a word of its own, whose weights change only if the document is trained on.
+    docs = spark.createDataFrame([(i, f"{WORDS[i]} " * 3) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    weights = train_toxicity(docs, labels, max_rows=60).weights["embed"]
+    start = ToxicityModel().weights["embed"]
+    bucket = tokenize(pa.array(WORDS[:400]), len(start)).words[1::4]
+    learned = (weights[bucket] != start[bucket]).any(axis=1)
+    kept_out = np.array([any(zlib.crc32(key.encode()) % 5 == 0 for key in (str(i), f"fold {i}")) for i in range(400)])
+    assert learned[~kept_out].mean() > 0.97 and learned[kept_out].mean() < 0.1
+
+
 def test_licences(spark, no_docs):
     rows = [(0, f"{prose(9)}\nReleased under the MIT License.\n{prose(30)}"), (1, prose(60)), (2, None), (3, ""), (4, "All rights reserved.")]
     rows += [(i, prose(40)) for i in range(5, 60)]
