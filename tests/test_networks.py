@@ -1,7 +1,10 @@
 """Network code: gradient checks, training on Spark, checkpoints and resuming."""
 
 import datetime as dt
+import subprocess
+import sys
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -112,6 +115,25 @@ def test_lstm_learns_sine_wave():
     assert np.sqrt(np.mean((pred - y[300:]) ** 2)) < 0.05
 
 
+def test_forecaster_steps_reuse_memory():
+    # A fresh process, as earlier arrays of this one change how memory is kept.
+    code = """if True:
+        import resource
+        import numpy as np
+        from kiln.operators.neural.training import LSTMConfig, fit_lstm_local
+
+        def new_pages(epochs):
+            before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+            fit_lstm_local(LSTMConfig(epochs=epochs), np.ones((320, 30)), np.ones(320), np.ones((1, 30)), np.ones(1))
+            return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+        new_pages(1)
+        print(new_pages(3) / 30)
+    """
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[1])
+    assert float(found.stdout) < 300
+
+
 def _toy_images(spark, n, seed=0):
     # Made-up 4x4 images whose label is the brightest row, for training tests.
     rng = np.random.default_rng(seed)
